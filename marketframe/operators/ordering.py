@@ -73,6 +73,24 @@ def page_tail(df: DataFrame, group: Sequence[str], order: Sequence[str], offset:
             .drop("_rn", "_n"))
 
 
+def ranged_slices(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Range partition ``df`` on ``keys`` and tag each row with its slice (``_part``).
+
+    The result is checkpointed: range bounds come from sampling rows whose order
+    after a shuffle is not fixed, so recomputing could move rows between slices.
+    Materialising once makes every later use see the same slices and cuts the
+    lineage, so a lost executor does not recompute the upstream plan.
+    """
+    from marketframe.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n_parts, *keys)
+            .withColumn("_part", F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
 def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], position: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Dense 1..n numbering of every row within its group, in ``order``.
@@ -84,11 +102,7 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], posit
     counts (partitions x groups rows) gives each slice its starting offset.
     The order key must be unique within a group.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(group) + list(order)
-    ranged = (df.repartitionByRange(n_parts, *keys)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = ranged_slices(df, list(group) + list(order), partitions)
     local_w = Window.partitionBy("_part", *group).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     slices = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -109,10 +123,7 @@ def with_previous(df: DataFrame, group: Sequence[str], order: str, carry: Sequen
     preceding slice of the same group from a small per-slice summary table.
     Output columns: ``prev_<order>`` and ``prev_<c>`` for each carried column.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *group, order)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = ranged_slices(df, [*group, order], partitions)
     local_w = Window.partitionBy("_part", *group).orderBy(order)
     names = [order, *carry]
     local = ranged

@@ -36,6 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = tempfile.mkdtemp(prefix="marketframe-")
         spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
