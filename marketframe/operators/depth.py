@@ -59,15 +59,21 @@ def drop_one_sided(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(two_sided(snapshots))
 
 
-def _side_ladder(levels: Column, tick: Column, descending: bool, n: int) -> Column:
-    """Top-n occupied buckets of one side: struct of price/qty/cum_qty/cum_usd arrays (length n)."""
-    bucketed = F.transform(levels, lambda x: F.struct(
-        fticks.floor_to_tick(x["price"], tick).alias("b"), x["qty"].alias("q")))
-    occupied = F.filter(F.array_distinct(F.transform(bucketed, lambda x: x["b"])), lambda b: b.isNotNull())
-    top = F.slice(F.sort_array(occupied, asc=not descending), 1, n)
-    qty = F.transform(top, lambda b: F.aggregate(
-        F.filter(bucketed, lambda x: x["b"] == b), F.lit(0.0), lambda acc, x: acc + x["q"]))
-    usd = F.zip_with(top, qty, lambda b, q: b * q)
+def _with_side_ladder(df: DataFrame, side: str, levels: str, descending: bool, n: int) -> DataFrame:
+    """Add ``_<side>``: struct of price/qty/cum_qty/cum_usd arrays (length n) and the side total.
+
+    Each step is its own column, so an intermediate array is computed once per
+    row rather than once per reference.
+    """
+    tick = F.col("tick_size")
+    b, top, qty = f"_{side}_b", f"_{side}_top", f"_{side}_qty"
+    df = df.withColumn(b, F.transform(F.col(levels), lambda x: F.struct(
+        fticks.floor_to_tick(x["price"], tick).alias("b"), x["qty"].alias("q"))))
+    occupied = F.filter(F.array_distinct(F.transform(F.col(b), lambda x: x["b"])), lambda v: v.isNotNull())
+    df = df.withColumn(top, F.slice(F.sort_array(occupied, asc=not descending), 1, n))
+    df = df.withColumn(qty, F.transform(F.col(top), lambda v: F.aggregate(
+        F.filter(F.col(b), lambda x: x["b"] == v), F.lit(0.0), lambda acc, x: acc + x["q"])))
+    usd = F.zip_with(F.col(top), F.col(qty), lambda v, q: v * q)
 
     def running(arr: Column) -> Column:
         return F.transform(arr, lambda _, i: F.aggregate(F.slice(arr, 1, i + 1), F.lit(0.0), lambda a, x: a + x))
@@ -77,16 +83,16 @@ def _side_ladder(levels: Column, tick: Column, descending: bool, n: int) -> Colu
     def pad(arr: Column) -> Column:
         return F.transform(idx, lambda i: F.get(arr, i))
 
-    return F.struct(pad(top).alias("price"), pad(qty).alias("qty"),
-                    pad(running(qty)).alias("cum_qty"), pad(running(usd)).alias("cum_usd"),
-                    F.aggregate(qty, F.lit(0.0), lambda a, x: a + x).alias("total"))
+    ladder = F.struct(pad(F.col(top)).alias("price"), pad(F.col(qty)).alias("qty"),
+                      pad(running(F.col(qty))).alias("cum_qty"), pad(running(usd)).alias("cum_usd"),
+                      F.aggregate(F.col(qty), F.lit(0.0), lambda a, x: a + x).alias("total"))
+    return df.withColumn(f"_{side}", ladder).drop(b, top, qty)
 
 
 def ladders(fanned: DataFrame, n: int = schemas.N_LEVELS) -> DataFrame:
     """Add ``_bid``/``_ask`` ladder structs for each (snapshot, tick) row."""
-    tick = F.col("tick_size")
-    return (fanned.withColumn("_bid", _side_ladder(F.col("bids"), tick, True, n))
-            .withColumn("_ask", _side_ladder(F.col("asks"), tick, False, n)))
+    out = _with_side_ladder(fanned, "bid", "bids", True, n)
+    return _with_side_ladder(out, "ask", "asks", False, n)
 
 
 def book_rows(snapshots: DataFrame, tick_config: DataFrame, n: int = schemas.N_LEVELS) -> DataFrame:
@@ -106,23 +112,42 @@ def book_rows(snapshots: DataFrame, tick_config: DataFrame, n: int = schemas.N_L
                         fbook.depth_ratio(b, a).alias("depth_ratio"))
 
 
+def _level_row(side: str):
+    def make(x: Column, i: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), (i + 1).cast("int").alias("level"), x["price"].alias("price"),
+                        x["qty"].alias("qty"), x["cum_qty"].alias("cum_qty"), x["cum_usd"].alias("cum_usd"))
+    return make
+
+
+def _entry_row(side: str):
+    def make(x: Column, i: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), (i + 1).cast("int").alias("position"), x.alias("lvl"))
+    return make
+
+
 def ladder_long(snapshots: DataFrame, tick_config: DataFrame, n: int = schemas.N_LEVELS) -> DataFrame:
     """Long ladder: one row per snapshot, tick, side and occupied level 1..n.
 
     Columns: symbol, timestamp, tick_size, side, level, price, qty, cum_qty, cum_usd.
+    Both sides are exploded by one generator, so each wide row is built once.
     """
     rows = book_rows(snapshots, tick_config, n)
-    sides = None
+    per_side = []
     for side in schemas.SIDES:
-        z = F.arrays_zip(*[F.col(f"{side}_{f}").alias(f) for f in schemas.LEVEL_FIELDS])
-        part = rows.select("symbol", "timestamp", "tick_size", F.lit(side).alias("side"),
-                           F.posexplode(z).alias("_i", "_l"))
-        part = part.where(F.col("_l.price").isNotNull()).select(
-            "symbol", "timestamp", "tick_size", "side", (F.col("_i") + 1).cast("int").alias("level"),
-            F.col("_l.price").alias("price"), F.col("_l.qty").alias("qty"),
-            F.col("_l.cum_qty").alias("cum_qty"), F.col("_l.cum_usd").alias("cum_usd"))
-        sides = part if sides is None else sides.unionByName(part)
-    return sides
+        zipped = F.arrays_zip(*[F.col(f"{side}_{f}").alias(f) for f in schemas.LEVEL_FIELDS])
+        per_side.append(F.transform(zipped, _level_row(side)))
+    return (rows.select("symbol", "timestamp", "tick_size", F.explode(F.concat(*per_side)).alias("_l"))
+            .where(F.col("_l.price").isNotNull())
+            .select("symbol", "timestamp", "tick_size", "_l.side", "_l.level", "_l.price", "_l.qty",
+                    "_l.cum_qty", "_l.cum_usd"))
+
+
+def _all_levels(fanned: DataFrame) -> DataFrame:
+    """Every level entry of both sides, exploded once: side, position (1 = first listed), level struct."""
+    tagged = [F.transform(F.col(col), _entry_row(side)) for side, col in (("bid", "bids"), ("ask", "asks"))]
+    return fanned.select("symbol", "timestamp", "tick_size", F.explode(F.concat(*tagged)).alias("_e")).select(
+        "symbol", "timestamp", "tick_size", F.col("_e.side").alias("side"),
+        F.col("_e.position").alias("position"), F.col("_e.lvl").alias("_l"))
 
 
 def tick_buckets(snapshots: DataFrame, tick_config: DataFrame) -> DataFrame:
@@ -132,28 +157,17 @@ def tick_buckets(snapshots: DataFrame, tick_config: DataFrame) -> DataFrame:
     in one input partition, so the map-side partial aggregate already collapses
     them and only one row per bucket crosses the shuffle.
     """
-    fanned = tick_fanout(snapshots, tick_config)
-    sides = None
-    for side, col in (("bid", "bids"), ("ask", "asks")):
-        part = fanned.select("symbol", "timestamp", "tick_size", F.lit(side).alias("side"),
-                             F.explode(col).alias("_l"))
-        sides = part if sides is None else sides.unionByName(part)
+    levels = _all_levels(tick_fanout(snapshots, tick_config))
     price = fticks.floor_to_tick(F.col("_l.price"), F.col("tick_size"))
-    return (sides.groupBy("symbol", "timestamp", "tick_size", "side", price.alias("price"))
+    return (levels.groupBy("symbol", "timestamp", "tick_size", "side", price.alias("price"))
             .agg(F.sum("_l.qty").alias("qty")))
 
 
 def floor_levels(snapshots: DataFrame, tick_config: DataFrame) -> DataFrame:
     """Every level entry at every tick with float and exact-decimal bucket numbers."""
-    fanned = tick_fanout(snapshots, tick_config)
-    sides = None
-    for side, col in (("bid", "bids"), ("ask", "asks")):
-        part = fanned.select("symbol", "timestamp", "tick_size", F.lit(side).alias("side"),
-                             F.posexplode(col).alias("_i", "_l"))
-        sides = part if sides is None else sides.unionByName(part)
+    levels = _all_levels(tick_fanout(snapshots, tick_config))
     p, t = F.col("_l.price"), F.col("tick_size")
-    return sides.select("symbol", "timestamp", "side", (F.col("_i") + 1).cast("int").alias("position"),
-                        "tick_size", p.alias("price"),
-                        fticks.tick_index(p, t).alias("bucket_index"),
-                        fticks.floor_to_tick(p, t).alias("bucket_price"),
-                        fticks.exact_tick_index(F.col("_l.price_text"), t).alias("bucket_index_exact"))
+    return levels.select("symbol", "timestamp", "side", "position", "tick_size", p.alias("price"),
+                         fticks.tick_index(p, t).alias("bucket_index"),
+                         fticks.floor_to_tick(p, t).alias("bucket_price"),
+                         fticks.exact_tick_index(F.col("_l.price_text"), t).alias("bucket_index_exact"))

@@ -85,7 +85,7 @@ def _rounded(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append(round(v, 6))
+            out.append(float(f"{v:.6g}"))
         elif isinstance(v, tuple):
             out.append(_rounded(v))
         else:
