@@ -30,6 +30,10 @@ RAW_TRADE = T.StructType([
     T.StructField("M", T.StringType()),
 ])
 RAW_PAGE = T.ArrayType(RAW_TRADE)
+# The same fields under distinct names: Spark resolves field names without
+# case, so "m" and "M" are renamed by a positional struct cast after parsing.
+NAMED_TRADE = T.StructType([T.StructField(n, T.StringType()) for n in
+                            ("id", "price", "qty", "first", "last", "time", "maker", "best")])
 
 RAW_DEPTH = T.StructType([
     T.StructField("lastUpdateId", T.LongType()),
@@ -54,21 +58,21 @@ def _double(text: Column) -> Column:
 
 def parse_page(payload: Column) -> Column:
     """Array of raw trade structs (all fields as text), null if the page does not parse."""
-    return F.from_json(payload, RAW_PAGE, _PARSE)
+    return F.from_json(payload, RAW_PAGE, _PARSE).cast(T.ArrayType(NAMED_TRADE))
 
 
 def trade_columns(raw: Column, symbol: Column) -> list[Column]:
     """Typed trade columns from one raw trade struct; unconvertible values become null."""
     return [
         symbol.alias("symbol"),
-        _long(raw["a"]).alias("agg_trade_id"),
-        ftime.from_epoch_ms(_long(raw["T"])).alias("timestamp"),
-        _double(raw["p"]).alias("price"),
-        _double(raw["q"]).alias("quantity"),
-        _long(raw["f"]).alias("first_trade_id"),
-        _long(raw["l"]).alias("last_trade_id"),
-        _bool(raw["m"]).alias("is_buyer_maker"),
-        _bool(raw["M"]).alias("is_best_match"),
+        _long(raw["id"]).alias("agg_trade_id"),
+        ftime.from_epoch_ms(_long(raw["time"])).alias("timestamp"),
+        _double(raw["price"]).alias("price"),
+        _double(raw["qty"]).alias("quantity"),
+        _long(raw["first"]).alias("first_trade_id"),
+        _long(raw["last"]).alias("last_trade_id"),
+        _bool(raw["maker"]).alias("is_buyer_maker"),
+        _bool(raw["best"]).alias("is_best_match"),
     ]
 
 
