@@ -89,7 +89,7 @@ def ingest_trade_batch(store: MarketStore, pages: DataFrame, hot_window: int = H
     """
     valid, rejected = landed_trades(pages)
     batch = latest_landed(valid)
-    store.merge(batch, TRADES, arrival=["received_at"])
+    store.merge(batch, TRADES)
     store.quarantine(rejected, "trade_pages")
     symbols = [r.symbol for r in batch.select("symbol").distinct().collect()]
     if symbols:

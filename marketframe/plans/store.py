@@ -35,19 +35,40 @@ BOOK_SORT = ("symbol", "date", "timestamp", "tick_size")
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A stored table: key, file sort order, data columns and an optional arrival column.
+
+    The arrival column (e.g. when a landed trade was received) is kept with each
+    row so that a later merge of an older copy cannot overwrite a newer one.
+    """
+
     name: str
     key: tuple[str, ...]
     sort: tuple[str, ...]
     columns: tuple[str, ...]
+    arrival: str | None = None
 
+    @property
+    def stored(self) -> tuple[str, ...]:
+        return self.columns + ((self.arrival,) if self.arrival else ())
 
-TRADES = TableSpec("trades", schemas.TRADE_KEY, TRADE_SORT, tuple(schemas.TRADE_COLUMNS))
+
+TRADES = TableSpec("trades", schemas.TRADE_KEY, TRADE_SORT, tuple(schemas.TRADE_COLUMNS), "received_at")
 BOOKS = TableSpec("orderbook", schemas.BOOK_KEY, BOOK_SORT, tuple(schemas.PACKED_BOOK_COLUMNS))
+EARLIEST = "0001-01-01 00:00:00"
 
 
 def _table_schema(spec: TableSpec) -> T.StructType:
     base = schemas.TRADES if spec.name == "trades" else schemas.PACKED_BOOK
-    return T.StructType(list(base.fields))
+    fields = list(base.fields)
+    if spec.arrival:
+        fields.append(T.StructField(spec.arrival, T.TimestampType()))
+    return T.StructType(fields)
+
+
+def _with_arrival(df: DataFrame, spec: TableSpec) -> DataFrame:
+    if spec.arrival and spec.arrival not in df.columns:
+        return df.withColumn(spec.arrival, F.lit(None).cast("timestamp"))
+    return df
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -102,7 +123,10 @@ class MarketStore:
             return (self.spark.createDataFrame([], schema)
                     .withColumn("date", F.lit(None).cast("date")))
         df = self.spark.read.schema(schema.add("date", "date")).parquet(self.path(spec.name))
-        df = df.select(*spec.columns, F.col("date").cast("date").alias("date"))
+        df = df.select(*spec.stored, F.col("date").cast("date").alias("date"))
+        floor = self.retention_floor(spec)
+        if floor is not None:
+            df = df.where(F.col("date") >= F.lit(floor).cast("date"))
         if symbols is not None:
             df = df.where(F.col("symbol").isin(list(symbols)))
         if start is not None:
@@ -131,29 +155,30 @@ class MarketStore:
          .partitionBy("symbol", "date")
          .parquet(self.path(spec.name)))
 
-    def merge(self, batch: DataFrame, spec: TableSpec, arrival: list[str] | None = None) -> dict:
-        """Upsert ``batch`` by key: a batch row replaces the stored row with its key.
+    def merge(self, batch: DataFrame, spec: TableSpec) -> dict:
+        """Upsert ``batch`` by key.
 
-        Within the batch the last arrival (by the ``arrival`` columns) wins.  Only
-        partitions holding a batch row, or the old copy of a batch key whose date
-        moved, are read and rewritten.  Partitions emptied by a moved row are
-        deleted when the store is owned, and otherwise returned as ``stale``.
+        A batch row replaces the stored row with its key unless the stored copy
+        arrived later (tables with an arrival column); within the batch the last
+        arrival wins.  Only partitions holding a batch row, or the old copy of a
+        batch key whose date moved, are read and rewritten.  Partitions emptied
+        by a moved row are deleted when the store is owned, and otherwise
+        returned as ``stale``.  Merging the same batch twice changes nothing.
         """
-        cols = list(spec.columns)
-        b = batch.select(*cols, *(arrival or []))
-        if arrival:
-            b = keep_last(b, list(spec.key), [F.col(a) for a in arrival])
-        b = b.select(*cols).withColumn("date", F.to_date("timestamp"))
-        b = b.checkpoint(eager=True)
+        b = _with_arrival(batch, spec).select(*spec.stored)
+        rank = [F.coalesce(F.col(spec.arrival), F.lit(EARLIEST).cast("timestamp"))] if spec.arrival else []
+        b = keep_last(b.withColumn("_src", F.lit(1)), list(spec.key), [*rank, F.col("_src")])
+        b = b.withColumn("date", F.to_date("timestamp")).checkpoint(eager=True)
         if b.isEmpty():
             return {"touched": [], "stale": []}
         current = self.read(spec)
         old = current.join(b.select(*spec.key), list(spec.key), "left_semi")
         touched = b.select("symbol", "date").union(old.select("symbol", "date")).distinct()
         touched_rows = {(r.symbol, r.date) for r in touched.collect()}
-        kept = (current.join(touched, ["symbol", "date"], "left_semi")
-                .join(b.select(*spec.key), list(spec.key), "left_anti"))
-        new_rows = kept.unionByName(b).checkpoint(eager=True)
+        stored = current.join(touched, ["symbol", "date"], "left_semi").withColumn("_src", F.lit(0))
+        both = stored.unionByName(b)
+        new_rows = (keep_last(both, list(spec.key), [*rank, F.col("_src")])
+                    .drop("_src").checkpoint(eager=True))
         held = {(r.symbol, r.date) for r in new_rows.select("symbol", "date").distinct().collect()}
         self._write_partitioned(new_rows, spec)
         stale = sorted(touched_rows - held)
@@ -175,7 +200,8 @@ class MarketStore:
 
     def write_table(self, df: DataFrame, spec: TableSpec) -> None:
         """Write whole partitions (used to load a table initially)."""
-        self._write_partitioned(df.select(*spec.columns).withColumn("date", F.to_date("timestamp")), spec)
+        rows = _with_arrival(df, spec).select(*spec.stored)
+        self._write_partitioned(rows.withColumn("date", F.to_date("timestamp")), spec)
 
     # ------------------------------------------------------------ hot tables
     def refresh_hot(self, spec: TableSpec, n: int = HOT_WINDOW, source: DataFrame | None = None,
@@ -187,7 +213,7 @@ class MarketStore:
         others are left alone).
         """
         src = source if source is not None else self.read(spec, symbols=symbols)
-        src = src.select(*spec.columns)
+        src = _with_arrival(src, spec).select(*spec.stored)
         order = [c for c in spec.sort if c not in ("symbol", "date")]
         hot = last_n(src, ["symbol"], order, n)
         (hot.repartition("symbol").sortWithinPartitions("symbol", *order)
@@ -200,11 +226,11 @@ class MarketStore:
         path = self.path(f"hot/{spec.name}")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).select(*spec.columns)
+        return self.spark.read.schema(schema).parquet(path).select(*spec.stored)
 
     def replace_hot(self, hot_rows: DataFrame, spec: TableSpec) -> None:
         """Replace the hot rows of every symbol present in ``hot_rows``."""
-        (hot_rows.select(*spec.columns).repartition("symbol")
+        (_with_arrival(hot_rows, spec).select(*spec.stored).repartition("symbol")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("symbol").parquet(self.path(f"hot/{spec.name}")))
 
@@ -223,16 +249,29 @@ class MarketStore:
                 .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_time"),
                      F.max("timestamp").alias("last_time")))
 
-    def expire(self, spec: TableSpec, cutoff_date) -> list[str]:
-        """Drop day partitions dated before ``cutoff_date``; returns their folders.
+    def retention_floor(self, spec: TableSpec):
+        """First kept date of a table (days before it are expired), or None."""
+        path = self.path(f"_meta/retention/{spec.name}")
+        if not path_exists(self.spark, path):
+            return None
+        rows = self.spark.read.parquet(path).collect()
+        return rows[0]["first_kept"] if rows else None
+
+    def expire(self, spec: TableSpec, first_kept) -> list[str]:
+        """Expire day partitions dated before ``first_kept``.
 
-        Folders are deleted only in an owned store; otherwise they are returned
-        for the caller to remove.
+        The floor is recorded in the store, so reads skip expired days at once
+        (the partition filter prunes them).  Folders are deleted only in an
+        owned store; otherwise they are returned for the caller to remove.
         """
-        if not self.exists(spec.name):
-            return []
-        old = (self.read(spec).select("symbol", "date").distinct()
-               .where(F.col("date") < F.lit(cutoff_date).cast("date")).collect())
+        floor = self.retention_floor(spec)
+        new_floor = first_kept if floor is None else max(floor, first_kept)
+        old = []
+        if self.exists(spec.name):
+            old = (self.read(spec).select("symbol", "date").distinct()
+                   .where(F.col("date") < F.lit(new_floor).cast("date")).collect())
+        (self.spark.createDataFrame([(new_floor,)], "first_kept date").coalesce(1)
+         .write.mode("overwrite").parquet(self.path(f"_meta/retention/{spec.name}")))
         paths = [self._partition_path(spec, r.symbol, r.date) for r in old]
         if self.owned:
             for p in paths:
