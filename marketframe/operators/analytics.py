@@ -55,14 +55,22 @@ def with_spread_bps(book: DataFrame) -> DataFrame:
 
 
 def spread_bps_summary(book: DataFrame) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max of spread bps."""
+    """count, mean, sample std, min, exact interpolated quartiles and max of spread bps.
+
+    Moments come from one aggregate; quartiles from rank-based exact quantiles,
+    which never hold a whole (symbol, tick) group in one task.
+    """
+    from marketframe.operators.quantiles import exact_quantiles
+
     x = F.col("spread_bps")
-    return (with_spread_bps(book).where(x.isNotNull())
-            .groupBy("symbol", "tick_size")
-            .agg(F.count(x).alias("rows"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                 F.min(x).alias("min"), F.percentile(x, 0.25).alias("p25"),
-                 F.percentile(x, 0.5).alias("p50"), F.percentile(x, 0.75).alias("p75"),
-                 F.max(x).alias("max")))
+    vals = with_spread_bps(book).where(x.isNotNull()).select("symbol", "tick_size", "spread_bps")
+    moments = (vals.groupBy("symbol", "tick_size")
+               .agg(F.count(x).alias("rows"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                    F.min(x).alias("min"), F.max(x).alias("max")))
+    quartiles = exact_quantiles(vals, ["symbol", "tick_size"], "spread_bps",
+                                {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
+    return moments.join(quartiles, ["symbol", "tick_size"]).select(
+        "symbol", "tick_size", "rows", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def spread_quantiles_approx(book: DataFrame, accuracy: int = 10_000) -> DataFrame:
