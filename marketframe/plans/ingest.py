@@ -18,7 +18,8 @@ from marketframe.operators import stats as S
 from marketframe.operators.cursor import after_cursor
 from marketframe.operators.dedup import distinct_rows, distinct_trades, keep_last
 from marketframe.operators.levels import flatten_levels, pack_levels, project_levels
-from marketframe.plans.store import BOOKS, HOT_WINDOW, TRADES, MarketStore
+from marketframe.operators.ordering import last_n
+from marketframe.plans.store import BOOKS, EARLIEST, HOT_WINDOW, TRADES, MarketStore
 from marketframe.session import fresh_dir, prepare
 from marketframe.sources import landing, tables
 
@@ -81,6 +82,28 @@ class IngestResult:
     rejected: DataFrame
 
 
+def refresh_hot_incremental(store: MarketStore, batch_keys: DataFrame, window: int = HOT_WINDOW) -> None:
+    """Fold a merged batch into the hot table without scanning trade history.
+
+    For the symbols a batch touched: their current hot rows plus the batch's
+    rows as now stored (read from the touched day partitions only) are reduced
+    to one row per key, the newest ``window`` kept, and those symbols' hot
+    partitions overwritten.
+    """
+    symbols = [r.symbol for r in batch_keys.select("symbol").distinct().collect()]
+    if not symbols:
+        return
+    dates = batch_keys.select("symbol", F.to_date("timestamp").alias("date")).distinct()
+    merged = (store.trades(symbols=symbols).join(dates, ["symbol", "date"], "left_semi")
+              .join(batch_keys.select(*schemas.TRADE_KEY), list(schemas.TRADE_KEY), "left_semi")
+              .drop("date").withColumn("_src", F.lit(1)))
+    hot = store.hot(TRADES).where(F.col("symbol").isin(symbols)).withColumn("_src", F.lit(0))
+    rank = [F.coalesce(F.col(TRADES.arrival), F.lit(EARLIEST).cast("timestamp")), F.col("_src")]
+    both = keep_last(hot.unionByName(merged), list(schemas.TRADE_KEY), rank).drop("_src")
+    newest = last_n(both, ["symbol"], list(schemas.TRADE_ORDER), window).checkpoint(eager=True)
+    store.replace_hot(newest, TRADES)
+
+
 def ingest_trade_batch(store: MarketStore, pages: DataFrame, hot_window: int = HOT_WINDOW) -> IngestResult:
     """One ingestion step: parse, quarantine, upsert touched day partitions, refresh hot rows.
 
@@ -91,9 +114,10 @@ def ingest_trade_batch(store: MarketStore, pages: DataFrame, hot_window: int = H
     batch = latest_landed(valid)
     store.merge(batch, TRADES)
     store.quarantine(rejected, "trade_pages")
-    symbols = [r.symbol for r in batch.select("symbol").distinct().collect()]
-    if symbols:
-        store.refresh_hot(TRADES, hot_window, symbols=symbols)
+    if store.exists(f"hot/{TRADES.name}"):
+        refresh_hot_incremental(store, batch, hot_window)
+    else:
+        store.refresh_hot(TRADES, hot_window)
     return IngestResult(store.trades(), S.trade_batch_summary(batch), rejected)
 
 

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe import schemas
 from marketframe.operators import stats as S
-from marketframe.operators.dedup import keep_last
-from marketframe.operators.ordering import last_n
-from marketframe.plans.ingest import landed_trades, latest_landed
-from marketframe.plans.store import EARLIEST, HOT_WINDOW, TRADES, MarketStore
+from marketframe.plans.ingest import landed_trades, latest_landed, refresh_hot_incremental
+from marketframe.plans.store import HOT_WINDOW, TRADES, MarketStore
 from marketframe.streaming.common import start
 
 TRADE_TRIGGER_SECONDS = 60.0
@@ -25,28 +22,6 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
-def refresh_hot_incremental(store: MarketStore, batch_keys: DataFrame, window: int = HOT_WINDOW) -> None:
-    """Fold a merged batch into the hot table without scanning trade history.
-
-    For the symbols a batch touched: their current hot rows plus the batch's
-    rows as now stored (read from the touched day partitions only) are reduced
-    to one row per key, the newest ``window`` kept, and those symbols' hot
-    partitions overwritten.
-    """
-    symbols = [r.symbol for r in batch_keys.select("symbol").distinct().collect()]
-    if not symbols:
-        return
-    dates = batch_keys.select("symbol", F.to_date("timestamp").alias("date")).distinct()
-    merged = (store.trades(symbols=symbols).join(dates, ["symbol", "date"], "left_semi")
-              .join(batch_keys.select(*schemas.TRADE_KEY), list(schemas.TRADE_KEY), "left_semi")
-              .drop("date").withColumn("_src", F.lit(1)))
-    hot = store.hot(TRADES).where(F.col("symbol").isin(symbols)).withColumn("_src", F.lit(0))
-    rank = [F.coalesce(F.col(TRADES.arrival), F.lit(EARLIEST).cast("timestamp")), F.col("_src")]
-    both = keep_last(hot.unionByName(merged), list(schemas.TRADE_KEY), rank).drop("_src")
-    newest = last_n(both, ["symbol"], list(schemas.TRADE_ORDER), window).checkpoint(eager=True)
-    store.replace_hot(newest, TRADES)
-
-
 def first_kept_day(as_of: dt.datetime, days_to_keep: int) -> dt.date:
     """Days whose midnight is before ``as_of - days_to_keep`` expire."""
     cutoff = as_of - dt.timedelta(days=days_to_keep)
