@@ -26,13 +26,18 @@ def trade_id_gaps(trades: DataFrame) -> DataFrame:
 def trades_in_gaps(archive: DataFrame, gaps: DataFrame) -> DataFrame:
     """Archive trades whose id falls inside a gap of the same symbol.
 
-    A range join on (symbol, gap_start <= id <= gap_end); the gap table is small
-    next to the archive, so it is broadcast once its runtime size is known.
+    A range join on (symbol, gap_start <= id <= gap_end), keyed by (symbol, id
+    block) so a hot symbol spreads over many keys; the gap table is small next
+    to the archive and is broadcast once its runtime size is known.
     """
-    g = gaps.select("symbol", "gap_start", "gap_end")
-    cond = ((archive["symbol"] == g["symbol"]) & (archive["agg_trade_id"] >= g["gap_start"])
-            & (archive["agg_trade_id"] <= g["gap_end"]))
-    return archive.join(g, cond, "left_semi")
+    from marketframe.operators.backfill import id_block, id_blocks
+
+    g = gaps.select(F.col("symbol").alias("_gsym"), "gap_start", "gap_end",
+                    id_blocks(F.col("gap_start"), F.col("gap_end")).alias("_gblk"))
+    a = archive.withColumn("_blk", id_block(F.col("agg_trade_id")))
+    cond = ((a["symbol"] == g["_gsym"]) & (a["_blk"] == g["_gblk"]) & (a["agg_trade_id"] >= g["gap_start"])
+            & (a["agg_trade_id"] <= g["gap_end"]))
+    return a.join(g, cond, "left_semi").drop("_blk")
 
 
 def refill(damaged: DataFrame, archive: DataFrame) -> DataFrame:
