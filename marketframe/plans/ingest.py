@@ -93,8 +93,9 @@ def refresh_hot_incremental(store: MarketStore, batch_keys: DataFrame, window: i
     symbols = [r.symbol for r in batch_keys.select("symbol").distinct().collect()]
     if not symbols:
         return
-    dates = batch_keys.select("symbol", F.to_date("timestamp").alias("date")).distinct()
-    merged = (store.trades(symbols=symbols).join(dates, ["symbol", "date"], "left_semi")
+    parts = {(r.symbol, r.date) for r in
+             batch_keys.select("symbol", F.to_date("timestamp").alias("date")).distinct().collect()}
+    merged = (store.trades(partitions=parts)
               .join(batch_keys.select(*schemas.TRADE_KEY), list(schemas.TRADE_KEY), "left_semi")
               .drop("date").withColumn("_src", F.lit(1)))
     hot = store.hot(TRADES).where(F.col("symbol").isin(symbols)).withColumn("_src", F.lit(0))

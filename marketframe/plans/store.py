@@ -17,6 +17,7 @@ per table at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,11 @@ from marketframe.operators.ordering import last_n
 from marketframe.session import shared_dir
 
 HOT_WINDOW = 5000
+# Days around a batch's days searched for older copies of its keys (a
+# correction that moves a trade to another day stays within this window).
+MOVE_WINDOW_DAYS = 1
+# Characters Spark escapes in partition folder names (as %XX), on any platform.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
 TRADE_SORT = ("symbol", "date", "timestamp", "agg_trade_id")
 BOOK_SORT = ("symbol", "date", "timestamp", "tick_size")
 
@@ -71,6 +77,15 @@ def _with_arrival(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
+def _escape(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
+
+
+def _glob_safe(value: str) -> bool:
+    return not any(c in value for c in ",}")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,15 +129,56 @@ class MarketStore:
         return path_exists(self.spark, self.path(table))
 
     # ----------------------------------------------------------------- reads
-    def read(self, spec: TableSpec, symbols: list[str] | None = None, start=None, end=None) -> DataFrame:
-        """A table with its declared columns plus ``date``; partition filters on
-        symbol and date are derived from the arguments, so only the needed
-        folders are listed and scanned."""
+    def _glob(self, spec: TableSpec, symbols=None, partitions=None) -> list[str] | None:
+        """Existing partition folders for the given symbols or (symbol, date) pairs.
+
+        Returns None when the whole table must be listed (no restriction, or a
+        symbol that cannot be written as a glob).
+        """
+        base = self.path(spec.name)
+        if partitions is not None:
+            pairs = sorted({(s, str(d)) for s, d in partitions})
+            if any(not _glob_safe(s) for s, _ in pairs):
+                return None
+            by_symbol: dict[str, list[str]] = {}
+            for sym, d in pairs:
+                by_symbol.setdefault(sym, []).append(d)
+            patterns = [f"{base}/symbol={_escape(sym)}/date={{{','.join(ds)}}}" for sym, ds in by_symbol.items()]
+        elif symbols is not None:
+            syms = sorted(set(symbols))
+            if any(not _glob_safe(x) for x in syms):
+                return None
+            patterns = [f"{base}/symbol={{{','.join(_escape(x) for x in syms)}}}"] if syms else []
+        else:
+            return None
+        found: list[str] = []
+        for pattern in patterns:
+            p, fs = _hadoop_path(self.spark, pattern)
+            matches = fs.globStatus(p)
+            found += [str(m.getPath()) for m in (matches or [])]
+        return found
+
+    def read(self, spec: TableSpec, symbols: list[str] | None = None, start=None, end=None,
+             partitions=None) -> DataFrame:
+        """A table with its stored columns plus ``date``.
+
+        ``symbols`` or ``partitions`` (an iterable of (symbol, date)) restrict the
+        folders listed and scanned to those that exist, so a read of a few
+        partitions never lists the whole table; time bounds become partition
+        filters on ``date`` as well as pushed filters on ``timestamp``.
+        """
         schema = _table_schema(spec)
+        empty = self.spark.createDataFrame([], schema).withColumn("date", F.lit(None).cast("date"))
         if not self.exists(spec.name):
-            return (self.spark.createDataFrame([], schema)
-                    .withColumn("date", F.lit(None).cast("date")))
-        df = self.spark.read.schema(schema.add("date", "date")).parquet(self.path(spec.name))
+            return empty
+        reader = self.spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("date", T.DateType())]))
+        folders = self._glob(spec, symbols, partitions)
+        if folders is None:
+            df = reader.parquet(self.path(spec.name))
+        elif not folders:
+            return empty
+        else:
+            df = reader.option("basePath", self.path(spec.name)).parquet(*folders)
         df = df.select(*spec.stored, F.col("date").cast("date").alias("date"))
         floor = self.retention_floor(spec)
         if floor is not None:
@@ -155,27 +211,34 @@ class MarketStore:
          .partitionBy("symbol", "date")
          .parquet(self.path(spec.name)))
 
-    def merge(self, batch: DataFrame, spec: TableSpec) -> dict:
+    def merge(self, batch: DataFrame, spec: TableSpec, move_window_days: int | None = MOVE_WINDOW_DAYS) -> dict:
         """Upsert ``batch`` by key.
 
         A batch row replaces the stored row with its key unless the stored copy
         arrived later (tables with an arrival column); within the batch the last
         arrival wins.  Only partitions holding a batch row, or the old copy of a
-        batch key whose date moved, are read and rewritten.  Partitions emptied
-        by a moved row are deleted when the store is owned, and otherwise
-        returned as ``stale``.  Merging the same batch twice changes nothing.
+        batch key whose date moved, are read and rewritten.  Old copies are
+        looked for in the batch's days +/- ``move_window_days`` (None: every day
+        of the batch's symbols).  Partitions emptied by a moved row are deleted
+        when the store is owned, and otherwise returned as ``stale``.  Merging
+        the same batch twice changes nothing.
         """
         b = _with_arrival(batch, spec).select(*spec.stored)
         rank = [F.coalesce(F.col(spec.arrival), F.lit(EARLIEST).cast("timestamp"))] if spec.arrival else []
         b = keep_last(b.withColumn("_src", F.lit(1)), list(spec.key), [*rank, F.col("_src")])
         b = b.withColumn("date", F.to_date("timestamp")).checkpoint(eager=True)
-        if b.isEmpty():
+        batch_parts = {(r.symbol, r.date) for r in b.select("symbol", "date").distinct().collect()}
+        if not batch_parts:
             return {"touched": [], "stale": []}
-        current = self.read(spec)
-        old = current.join(b.select(*spec.key), list(spec.key), "left_semi")
-        touched = b.select("symbol", "date").union(old.select("symbol", "date")).distinct()
-        touched_rows = {(r.symbol, r.date) for r in touched.collect()}
-        stored = current.join(touched, ["symbol", "date"], "left_semi").withColumn("_src", F.lit(0))
+        if move_window_days is None:
+            search = self.read(spec, symbols=sorted({s for s, _ in batch_parts}))
+        else:
+            window = {(s, d + dt.timedelta(days=k)) for s, d in batch_parts
+                      for k in range(-move_window_days, move_window_days + 1)}
+            search = self.read(spec, partitions=window)
+        old = search.join(b.select(*spec.key), list(spec.key), "left_semi")
+        touched_rows = batch_parts | {(r.symbol, r.date) for r in old.select("symbol", "date").distinct().collect()}
+        stored = self.read(spec, partitions=touched_rows).withColumn("_src", F.lit(0))
         both = stored.unionByName(b)
         new_rows = (keep_last(both, list(spec.key), [*rank, F.col("_src")])
                     .drop("_src").checkpoint(eager=True))
@@ -189,7 +252,7 @@ class MarketStore:
         return {"touched": sorted(touched_rows), "stale": [] if self.owned else removed}
 
     def _partition_path(self, spec: TableSpec, symbol: str, date) -> str:
-        return f"{self.path(spec.name)}/symbol={symbol}/date={date}"
+        return f"{self.path(spec.name)}/symbol={_escape(symbol)}/date={date}"
 
     def _delete(self, path: str) -> None:
         if not self.owned:

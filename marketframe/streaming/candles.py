@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,9 +33,7 @@ class CandleStream:
         if batch.isEmpty():
             return
         touched = self.store.merge(batch, TRADES)["touched"]
-        spark: SparkSession = self.store.spark
-        parts = spark.createDataFrame(touched, "symbol string, date date")
-        trades = self.store.trades().join(F.broadcast(parts), ["symbol", "date"], "left_semi")
+        trades = self.store.trades(partitions=touched)
         candles = ohlcv(trades.drop("date"), self.timeframe).withColumn("date", F.to_date("timestamp"))
         (candles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("symbol", "date").parquet(self.table))
