@@ -78,9 +78,9 @@ def test_store_merge_is_idempotent_and_moves_days(spark, small_dir):
     first = trades.orderBy("timestamp").limit(1).collect()[0]
     moved = (trades.where(F.col("agg_trade_id") == first.agg_trade_id)
              .withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 3 DAYS")))
-    store.merge(moved, TRADES)
+    store.merge(moved, TRADES, move_window_days=None)
     once = sorted(map(tuple, store.trades().drop("received_at").collect()))
-    store.merge(moved, TRADES)
+    store.merge(moved, TRADES, move_window_days=None)
     twice = sorted(map(tuple, store.trades().drop("received_at").collect()))
     assert once == twice
     assert len(once) == trades.count()
@@ -88,6 +88,16 @@ def test_store_merge_is_idempotent_and_moves_days(spark, small_dir):
     assert [r.date for r in row.collect()] == [(first.timestamp + dt.timedelta(days=3)).date()]
 
 
+def test_default_window_finds_copies_moved_by_a_day(spark, small_dir):
+    from marketframe.plans.common import stored_trades
+    trades = stored_trades(spark, small_dir)
+    store = new_store(spark, "test-move-window")
+    load_trades(store, trades)
+    moved = trades.limit(20).withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 1 DAY"))
+    store.merge(moved, TRADES)
+    assert store.trades().count() == trades.count()
+
+
 def test_older_copy_does_not_overwrite_newer(spark, small_dir):
     store = new_store(spark, "test-arrival")
     base = ("A", 1, dt.datetime(2024, 1, 1), 1.0, 1.0, 1, 1, True, True)

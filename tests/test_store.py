@@ -105,11 +105,16 @@ def test_time_filter_reaches_the_scan(spark, sf_dir):
 
 def test_store_reads_prune_partitions(spark, small_dir):
     store = new_store(spark, "test-prune")
-    load_trades(store, stored_trades(spark, small_dir))
-    df = store.trades(symbols=["NOPE"], start="2029-06-03 00:00:00")
-    assert df.count() == 0
+    trades = stored_trades(spark, small_dir)
+    load_trades(store, trades)
+    assert store.trades(symbols=["NOPE"]).count() == 0
+    sym = trades.select("symbol").first().symbol
+    df = store.trades(symbols=[sym], start="2029-06-03 00:00:00")
+    want = trades.where((F.col("symbol") == sym) & (F.col("timestamp") >= F.lit("2029-06-03 00:00:00").cast("timestamp")))
+    assert df.count() == want.count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "isnotnull(date" in plan
+    assert f"symbol={sym}" in plan and "PushedFilters: [IsNotNull(timestamp)" in plan
 
 
 def test_no_python_udfs_in_core_jobs(spark, sf_dir):
