@@ -114,7 +114,8 @@ def test_store_reads_prune_partitions(spark, small_dir):
     assert df.count() == want.count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "isnotnull(date" in plan
-    assert f"symbol={sym}" in plan and "PushedFilters: [IsNotNull(timestamp)" in plan
+    assert "PushedFilters: [IsNotNull(timestamp)" in plan
+    assert df.inputFiles() and all(f"symbol={sym}/" in f for f in df.inputFiles())
 
 
 def test_no_python_udfs_in_core_jobs(spark, sf_dir):
