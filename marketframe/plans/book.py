@@ -97,10 +97,12 @@ def orderbook_query(book: DataFrame, tick_size: float | None = None, start=None,
     return last_n(time_range(b, start, end), ["symbol"], list(schemas.BOOK_ORDER), limit)
 
 
-def get_orderbook(spark: SparkSession, root: str) -> DataFrame:
-    """Per symbol at its smallest tick: the newest 100 rows in the query window, packed levels."""
-    book = at_smallest_tick(stored_book_rows(spark, root))
-    return pack_levels(orderbook_query(book, None, BOOK_QUERY_START, BOOK_QUERY_END, BOOK_QUERY_LIMIT))
+def get_orderbook(spark: SparkSession, root: str, start=BOOK_QUERY_START, end=BOOK_QUERY_END,
+                  limit: int | None = BOOK_QUERY_LIMIT, tick_size: float | None = None) -> DataFrame:
+    """Per symbol at one tick (default: its smallest): the newest ``limit`` rows in [start, end], packed."""
+    rows = stored_book_rows(spark, root)
+    book = at_smallest_tick(rows) if tick_size is None else rows
+    return pack_levels(orderbook_query(book, tick_size, start, end, limit))
 
 
 GET_ORDERBOOK_SQL = _packed_sql(f"""(
@@ -113,10 +115,10 @@ GET_ORDERBOOK_SQL = _packed_sql(f"""(
   WHERE rn <= {BOOK_QUERY_LIMIT})""")
 
 
-def tick_filter(spark: SparkSession, root: str) -> DataFrame:
+def tick_filter(spark: SparkSession, root: str, tick_size: float = FILTER_TICK) -> DataFrame:
     """Stored rows at tick size 1.0 exactly, repeated rows kept, packed levels."""
     prepare(spark)
-    return pack_levels(tick_size_filter(tables.read_book_rows(spark, root), FILTER_TICK))
+    return pack_levels(tick_size_filter(tables.read_book_rows(spark, root), tick_size))
 
 
 TICK_FILTER_SQL = _packed_sql(f"(SELECT * FROM book_rows WHERE tick_size = {FILTER_TICK})")

@@ -104,10 +104,11 @@ def candle_query(trades: DataFrame, timeframe: str = "1h", limit: int | None = C
     return last_n(dense, ["symbol"], ["timestamp"], limit)
 
 
-def get_ohlcv(spark: SparkSession, root: str) -> DataFrame:
-    """Per symbol: hourly candles of trades in the query window, newest 100 buckets."""
+def get_ohlcv(spark: SparkSession, root: str, start=CANDLE_QUERY_START, end=CANDLE_QUERY_END,
+              timeframe: str = "1h", limit: int | None = CANDLE_QUERY_LIMIT) -> DataFrame:
+    """Per symbol: candles of trades in [start, end], newest ``limit`` buckets (default hourly, 100)."""
     trades = stored_trades(spark, root)
-    return _select(candle_query(trades, "1h", CANDLE_QUERY_LIMIT, CANDLE_QUERY_START, CANDLE_QUERY_END))
+    return _select(candle_query(trades, timeframe, limit, start, end))
 
 
 GET_OHLCV_SQL = f"""

@@ -51,11 +51,12 @@ SELECT {_COLS} FROM (
 """
 
 
-def hot_read(spark: SparkSession, root: str) -> DataFrame:
+def hot_read(spark: SparkSession, root: str, start=HOT_READ_START, end=None,
+             limit: int | None = HOT_READ_LIMIT) -> DataFrame:
     """A recent-trades request answered from the hot table only."""
     store = new_store(spark, "hot-read")
     hot = store.refresh_hot(TRADES, HOT_WINDOW, source=stored_trades(spark, root))
-    return trade_query(hot, HOT_READ_START, None, HOT_READ_LIMIT).select(*schemas.TRADE_COLUMNS)
+    return trade_query(hot, start, end, limit).select(*schemas.TRADE_COLUMNS)
 
 
 HOT_READ_SQL = f"""
@@ -119,10 +120,10 @@ def retention_plan(listing: DataFrame, days_to_keep: int, as_of) -> DataFrame:
     return files.select("store", "data_type", "file_name", "file_date", expired.alias("expired"))
 
 
-def retention(spark: SparkSession, root: str) -> DataFrame:
+def retention(spark: SparkSession, root: str, days_to_keep: int = RETENTION_DAYS, as_of=RETENTION_AS_OF) -> DataFrame:
     """Which dated store files fall outside the 30-day window and must be deleted."""
     prepare(spark)
-    return retention_plan(tables.read_store_files(spark, root), RETENTION_DAYS, RETENTION_AS_OF)
+    return retention_plan(tables.read_store_files(spark, root), days_to_keep, as_of)
 
 
 _FILE_DATE_SQL = """CASE WHEN regexp_full_match(regexp_extract(file_name, '_([^_]*)\\.parquet$', 1), '[0-9]{8}')

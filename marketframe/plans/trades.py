@@ -43,10 +43,10 @@ def scan_table(spark: SparkSession, root: str) -> DataFrame:
 SCAN_TABLE_SQL = f"SELECT {COLS} FROM agg_trades"
 
 
-def time_range_filter(spark: SparkSession, root: str) -> DataFrame:
+def time_range_filter(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Stored rows with start <= timestamp <= end (filter pushed to the scan)."""
     prepare(spark)
-    return time_range(tables.read_trades(spark, root), RANGE_START, RANGE_END)
+    return time_range(tables.read_trades(spark, root), start, end)
 
 
 TIME_RANGE_FILTER_SQL = f"""
@@ -55,9 +55,9 @@ WHERE timestamp >= TIMESTAMPTZ '{RANGE_START}+00' AND timestamp <= TIMESTAMPTZ '
 """
 
 
-def trailing_hour(spark: SparkSession, root: str) -> DataFrame:
+def trailing_hour(spark: SparkSession, root: str, as_of=TRAILING_AS_OF, hours: float = 1.0) -> DataFrame:
     """Trades strictly after as_of - 1 hour (no upper bound)."""
-    return trailing_window(stored_trades(spark, root), TRAILING_AS_OF, 1.0)
+    return trailing_window(stored_trades(spark, root), as_of, hours)
 
 
 TRAILING_HOUR_SQL = f"""
@@ -110,9 +110,10 @@ def trade_query(trades: DataFrame, start=None, end=None, limit: int | None = TRA
     return O.last_n(time_range(trades, start, end), ["symbol"], ORDER, limit)
 
 
-def get_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Per symbol, the newest 1,000 trades at or after the query start."""
-    return trade_query(stored_trades(spark, root), TRADES_QUERY_START, None, TRADES_QUERY_LIMIT)
+def get_trades(spark: SparkSession, root: str, start=TRADES_QUERY_START, end=None,
+               limit: int | None = TRADES_QUERY_LIMIT) -> DataFrame:
+    """Per symbol, the newest ``limit`` trades in [start, end] (default 1,000 from the query start)."""
+    return trade_query(stored_trades(spark, root), start, end, limit)
 
 
 GET_TRADES_SQL = f"""
@@ -179,9 +180,9 @@ def dedup_keep_last(spark: SparkSession, root: str) -> DataFrame:
 DEDUP_SQL = f"SELECT DISTINCT {COLS} FROM agg_trades"
 
 
-def day_vwap(spark: SparkSession, root: str) -> DataFrame:
+def day_vwap(spark: SparkSession, root: str, start=VWAP_START, end=VWAP_END) -> DataFrame:
     """VWAP, trade count and volume per symbol over one day (both ends inclusive)."""
-    t = time_range(stored_trades(spark, root), VWAP_START, VWAP_END)
+    t = time_range(stored_trades(spark, root), start, end)
     return A.vwap(t).select("symbol", "vwap", "trades", "volume")
 
 
@@ -257,11 +258,11 @@ WHERE agg_trade_id > prev_id + 1
 """
 
 
-def market_dashboard(spark: SparkSession, root: str) -> DataFrame:
+def market_dashboard(spark: SparkSession, root: str, as_of=DASHBOARD_AS_OF) -> DataFrame:
     """Per symbol at an instant: last price, 24-hour trades/volume/VWAP, latest spread bps."""
     trades = stored_trades(spark, root)
     book = stored_book_rows(spark, root)
-    return A.market_dashboard(trades, book, DASHBOARD_AS_OF)
+    return A.market_dashboard(trades, book, as_of)
 
 
 MARKET_DASHBOARD_SQL = f"""

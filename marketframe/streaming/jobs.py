@@ -55,10 +55,11 @@ def stream_hot(spark: SparkSession, root: str) -> DataFrame:
     return store.hot(TRADES).select(*schemas.TRADE_COLUMNS)
 
 
-def stream_daily_sink(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_sink(spark: SparkSession, root: str, days_to_keep: int = RETENTION_DAYS,
+                      as_of: dt.datetime | None = RETENTION_AS_OF) -> DataFrame:
     """Trades streamed into day partitions, with days past the 30-day retention dropped."""
     store = _trade_store(spark, root, "stream-daily")
-    job = TradeStream(store, hot_window=None, days_to_keep=RETENTION_DAYS, as_of=RETENTION_AS_OF)
+    job = TradeStream(store, hot_window=None, days_to_keep=days_to_keep, as_of=as_of)
     run(job.start(_landing(spark, root, "trade_pages"), fresh_dir(spark, "ck-daily"), available_now=True))
     job.apply_retention()
     return store.trades().select(*schemas.TRADE_COLUMNS, "date")
@@ -100,15 +101,15 @@ def collection_report(store) -> DataFrame:
     return held(store.trades(), "trades").unionByName(held(store.books(), "orderbook"))
 
 
-def continuous_collection(spark: SparkSession, root: str) -> DataFrame:
+def continuous_collection(spark: SparkSession, root: str, days_to_keep: int = RETENTION_DAYS,
+                          as_of: dt.datetime | None = RETENTION_AS_OF) -> DataFrame:
     """Trade and book collection together, with retention; reports the partitions held."""
     prepare(spark)
     store = new_store(spark, "collection")
     load_trades(store, tables.read_trades(spark, root))
     load_books(store, tables.read_book_rows(spark, root))
-    trades = TradeStream(store, days_to_keep=RETENTION_DAYS, as_of=RETENTION_AS_OF)
-    books = BookStream(store, tables.read_tick_config(spark, root), days_to_keep=RETENTION_DAYS,
-                       as_of=RETENTION_AS_OF)
+    trades = TradeStream(store, days_to_keep=days_to_keep, as_of=as_of)
+    books = BookStream(store, tables.read_tick_config(spark, root), days_to_keep=days_to_keep, as_of=as_of)
     q1 = trades.start(_landing(spark, root, "trade_pages"), fresh_dir(spark, "ck-collect-trades"),
                       available_now=True)
     q2 = books.start(_landing(spark, root, "depth_snapshots"), fresh_dir(spark, "ck-collect-books"),
