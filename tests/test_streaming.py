@@ -101,3 +101,47 @@ def test_book_stream_equals_batch(spark, small_dir, folders):
     got = store.books().select(*schemas.PACKED_BOOK_COLUMNS)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_candle_stream_counts_late_trades(spark, small_dir, folders):
+    from marketframe.operators.candles import ohlcv
+    from marketframe.streaming.candles import CandleStream
+    staged, live = folders
+    pages = tables.read_trade_pages(spark, small_dir)
+    # Land the pages newest first, so older trades arrive in later batches: the
+    # file source takes files in modification-time order.
+    parts = split_landing(spark, pages, 3, staged)
+    stamp = 1_700_000_000
+    for k, p in enumerate(reversed(parts)):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.utime(os.path.join(p, f), (stamp + k * 10, stamp + k * 10))
+        move(p, live)
+    job = CandleStream(new_store(spark, "test-candles"))
+    run(job.start(landing_stream(spark, live, max_files_per_trigger=1), tempfile.mkdtemp(prefix="ck-"),
+                  available_now=True))
+    valid, _ = landed_trades(pages)
+    want = ohlcv(latest_landed(valid), "1min").select("symbol", "timestamp", "open", "high", "low", "close", "volume")
+    got = job.candles()
+    assert got.count() == want.count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_daily_sink_applies_retention(spark, small_dir, folders):
+    import datetime as dt
+    staged, live = folders
+    pages = tables.read_trade_pages(spark, small_dir)
+    for p in split_landing(spark, pages, 2, staged):
+        move(p, live)
+    store = new_store(spark, "test-daily-sink")
+    load_trades(store, tables.read_trades(spark, small_dir))
+    job = TradeStream(store, hot_window=None, days_to_keep=10, as_of=dt.datetime(2029, 6, 17))
+    run(job.start(landing_stream(spark, live, max_files_per_trigger=1), tempfile.mkdtemp(prefix="ck-"),
+                  available_now=True))
+    dates = {r.date for r in store.trades().select("date").distinct().collect()}
+    assert dates and min(dates) >= dt.date(2029, 6, 7)
+    assert store.path("trades")
+    gone = [p for p in os.listdir(store.path("trades").replace("file:", "")) if p.startswith("symbol=")]
+    for sym in gone:
+        days = os.listdir(os.path.join(store.path("trades").replace("file:", ""), sym))
+        assert all(d >= "date=2029-06-07" for d in days if d.startswith("date="))
