@@ -37,9 +37,8 @@ def daily_vwap(trades: DataFrame) -> DataFrame:
 def latest_trade(trades: DataFrame) -> DataFrame:
     """Last trade per symbol in (timestamp, agg_trade_id) order, by one hash aggregate."""
     key = order_key(F.col("timestamp"), F.col("agg_trade_id"))
-    row = F.struct("agg_trade_id", "timestamp", "price")
-    return (trades.groupBy("symbol").agg(F.max_by(row, key).alias("_last"))
-            .select("symbol", "_last.agg_trade_id", "_last.timestamp", "_last.price"))
+    ranked = trades.withColumn("_key", key)
+    return ranked.groupBy("symbol").agg(*[F.max_by(c, "_key").alias(c) for c in ("agg_trade_id", "timestamp", "price")])
 
 
 def latest_ticker(trades: DataFrame, n: int = 100) -> DataFrame:
@@ -108,9 +107,9 @@ def market_dashboard(trades: DataFrame, book: DataFrame, as_of, window_hours: in
     ticks = smallest_tick(book)
     latest_book = (book.where(F.col("timestamp") <= at).join(ticks, ["symbol", "tick_size"], "left_semi")
                    .groupBy("symbol")
-                   .agg(F.max_by(F.struct("best_bid", "best_ask", "spread"), F.col("timestamp")).alias("_b")))
+                   .agg(*[F.max_by(c, "timestamp").alias(c) for c in ("best_bid", "best_ask", "spread")]))
     spread = latest_book.select(
-        "symbol", fbook.spread_bps(F.col("_b.spread"), fbook.mid(F.col("_b.best_bid"), F.col("_b.best_ask")))
+        "symbol", fbook.spread_bps(F.col("spread"), fbook.mid(F.col("best_bid"), F.col("best_ask")))
         .alias("spread_bps"))
     symbols = trades.select("symbol").distinct()
     return (symbols.join(last_price, "symbol", "left").join(stats, "symbol", "left")

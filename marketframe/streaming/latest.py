@@ -19,13 +19,11 @@ def latest_price_updates(landing: DataFrame) -> DataFrame:
     mode each batch emits the symbols it changed.
     """
     valid, _ = landed_trades(landing)
-    unique = valid.dropDuplicates(["symbol", "agg_trade_id"])
-    last = F.max_by(F.struct("agg_trade_id", "timestamp", "price"), order_key(F.col("timestamp"), F.col("agg_trade_id")))
+    unique = (valid.dropDuplicates(["symbol", "agg_trade_id"])
+              .withColumn("_key", order_key(F.col("timestamp"), F.col("agg_trade_id"))))
     return (unique.groupBy("symbol")
-            .agg(last.alias("_last"), F.count(F.lit(1)).alias("trade_count"))
-            .select("symbol", F.col("_last.agg_trade_id").alias("agg_trade_id"),
-                    F.col("_last.timestamp").alias("timestamp"), F.col("_last.price").alias("price"),
-                    "trade_count"))
+            .agg(*[F.max_by(c, "_key").alias(c) for c in ("agg_trade_id", "timestamp", "price")],
+                 F.count(F.lit(1)).alias("trade_count")))
 
 
 def start_latest_price(landing: DataFrame, table_path: str, checkpoint: str, trigger_seconds: float = 60.0,
