@@ -32,6 +32,11 @@ def from_epoch_nanos(nanos: Column) -> Column:
     return F.timestamp_micros(F.floor(nanos / F.lit(1000)).cast("long"))
 
 
+def from_iso(text: Column) -> Column:
+    """ISO-8601 text ('2024-01-01T00:00:00.123456', offsets allowed) to a timestamp; null if invalid."""
+    return F.try_to_timestamp(text)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC (the session zone is pinned to UTC)."""
     return F.to_date(ts)

@@ -14,12 +14,23 @@ def high_water_marks(df: DataFrame, with_ids: bool = True) -> DataFrame:
     return df.groupBy("symbol").agg(*aggs)
 
 
-def after_cursor(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Landed trades with an id above the symbol's stored maximum (all, if none is stored)."""
+PAGE_SIZE = 1000
+
+
+def after_cursor(landed: DataFrame, stored: DataFrame, max_requests: int | None = None) -> DataFrame:
+    """Landed trades with an id above the symbol's stored maximum (all, if none is stored).
+
+    With ``max_requests``, each symbol resumes with at most ``max_requests`` pages
+    of 1,000 trades: the lowest ids above the cursor (a per-symbol top-k).
+    """
     cursor = stored.groupBy("symbol").agg(F.max("agg_trade_id").alias("_cursor"))
-    return (landed.join(cursor, "symbol", "left")
-            .where(F.col("_cursor").isNull() | (F.col("agg_trade_id") > F.col("_cursor")))
-            .drop("_cursor"))
+    out = (landed.join(cursor, "symbol", "left")
+           .where(F.col("_cursor").isNull() | (F.col("agg_trade_id") > F.col("_cursor")))
+           .drop("_cursor"))
+    if max_requests is None:
+        return out
+    from marketframe.operators.ordering import first_n
+    return first_n(out, ["symbol"], ["agg_trade_id"], max_requests * PAGE_SIZE)
 
 
 def newer_than_target(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from marketframe.operators.ordering import last_n
 from marketframe.session import shared_dir
 
 HOT_WINDOW = 5000
+CODECS = ("snappy", "gzip", "zstd")
 # Days around a batch's days searched for older copies of its keys (a
 # correction that moves a trade to another day stays within this window).
 MOVE_WINDOW_DAYS = 1
@@ -106,20 +107,23 @@ class MarketStore:
     returned to the caller instead.
     """
 
-    def __init__(self, spark: SparkSession, root: str, owned: bool = False):
+    def __init__(self, spark: SparkSession, root: str, owned: bool = False, codec: str = "snappy"):
+        if codec not in CODECS:
+            raise ValueError(f"codec must be one of {CODECS}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.owned = owned
+        self.codec = codec
         shared_dir(spark)
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> MarketStore:
+    def create(cls, spark: SparkSession, root: str, codec: str = "snappy") -> MarketStore:
         """A new store at an absent root, owned by this run."""
         if path_exists(spark, root):
             raise FileExistsError(root)
         p, fs = _hadoop_path(spark, root)
         fs.mkdirs(p)
-        return cls(spark, root, owned=True)
+        return cls(spark, root, owned=True, codec=codec)
 
     # ----------------------------------------------------------------- paths
     def path(self, table: str) -> str:
@@ -206,7 +210,7 @@ class MarketStore:
         """
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         ordered = df.repartitionByRange(parts, *spec.sort).sortWithinPartitions(*spec.sort)
-        (ordered.write.mode("overwrite")
+        (ordered.write.mode("overwrite").option("compression", self.codec)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("symbol", "date")
          .parquet(self.path(spec.name)))

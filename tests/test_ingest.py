@@ -129,3 +129,35 @@ def test_enforce_schema(spark):
                                  " is_best_match boolean")
     got = {r.column_name: (r.found_type, r.bad_values) for r in Q.enforce_schema(full).collect()}
     assert got["quantity"] == ("string", 1) and got["price"] == ("string", 0) and got["symbol"] == ("string", 0)
+
+
+def test_cursor_cap_keeps_lowest_ids(spark):
+    from marketframe.operators.cursor import after_cursor
+    stored = spark.createDataFrame([("A", 5, dt.datetime(2024, 1, 1), 1.0, 1.0, 1, 1, True, True)], schemas.TRADES)
+    landed = spark.createDataFrame([("A", i, dt.datetime(2024, 1, 1), 1.0, 1.0, i, i, True, True)
+                                    for i in range(1, 2600)] +
+                                   [("B", 7, dt.datetime(2024, 1, 1), 1.0, 1.0, 7, 7, True, True)], schemas.TRADES)
+    capped = after_cursor(landed, stored, max_requests=2)
+    a = sorted(r.agg_trade_id for r in capped.where("symbol = 'A'").collect())
+    assert a == list(range(6, 2006))
+    assert [r.agg_trade_id for r in capped.where("symbol = 'B'").collect()] == [7]
+    assert after_cursor(landed, stored).count() == 2599 - 5 + 1
+
+
+def test_iso_text_round_trip(spark):
+    from marketframe.functions import time as ftime
+    df = spark.createDataFrame([("2024-01-01T00:00:00.123456",), ("not a time",)], "t string")
+    got = [r.ts for r in df.select(ftime.from_iso(F.col("t")).alias("ts")).collect()]
+    assert got == [dt.datetime(2024, 1, 1, 0, 0, 0, 123456), None]
+
+
+def test_store_codec(spark, small_dir, tmp_path):
+    import pytest
+    from marketframe.plans.store import MarketStore
+    from marketframe.plans.common import stored_trades
+    store = MarketStore.create(spark, str(tmp_path / "zstd-store"), codec="zstd")
+    load_trades(store, stored_trades(spark, small_dir))
+    files = [f for f in store.trades().inputFiles()]
+    assert files and all(".zstd." in f for f in files)
+    with pytest.raises(ValueError):
+        MarketStore(spark, str(tmp_path / "x"), codec="lz77")
