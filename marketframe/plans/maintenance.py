@@ -66,6 +66,37 @@ SELECT {_COLS} FROM (
 """
 
 
+def envelopes(df: DataFrame, order: list[str], limit: int | None, zero_fill: list[str] | None = None) -> DataFrame:
+    """Per symbol: ``count`` and ``body``, a JSON ``{symbol, count, data}`` of its newest rows.
+
+    Records list rows oldest first, timestamps as microsecond ISO text; the
+    ``zero_fill`` columns write null as 0 and all other nulls are kept.  At most
+    ``limit`` rows go into one envelope, which bounds the per-symbol gather.
+    """
+    page = last_n(df, ["symbol"], order, limit)
+    fills = set(zero_fill or [])
+    fields = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "timestamp":
+            c = ftime.iso_string(c)
+        elif f.name in fills:
+            c = F.coalesce(c, F.lit(0).cast(f.dataType))
+        fields.append(c.alias(f.name))
+    keyed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*fields).alias("r"))
+    grouped = page.groupBy("symbol").agg(F.sort_array(F.collect_list(keyed)).alias("_rows"))
+    data = F.transform(F.col("_rows"), lambda x: x["r"])
+    count = F.size("_rows").cast("int")
+    body = F.to_json(F.struct(F.col("symbol"), count.alias("count"), data.alias("data")),
+                     {"ignoreNullFields": "false"})
+    return grouped.select("symbol", count.alias("count"), body.alias("body"))
+
+
+def candle_envelopes(candles: DataFrame, limit: int | None = 100) -> DataFrame:
+    """Candle export: nulls of empty candles are kept."""
+    return envelopes(candles, ["timestamp"], limit)
+
+
 def json_envelopes(trades: DataFrame, limit: int = EXPORT_LIMIT, fill_nulls: bool = True) -> DataFrame:
     """Per symbol: ``count`` and ``body``, a JSON ``{symbol, count, data}`` of its newest trades.
 
