@@ -1,9 +1,11 @@
 """Ordered selections per group: newest N, pages, and dense sequence numbers.
 
 Spark has no row order, so each operator takes an explicit order key.  Per
-symbol limits are planned as a window group limit: a partial top-k runs inside
-each input partition before the shuffle, so at most k rows per symbol and
-partition move, however large or skewed a symbol is.
+symbol limits up to ``TOP_K_THRESHOLD`` are planned as a window group limit: a
+partial top-k runs inside each input partition before the shuffle, so at most
+k rows per symbol and partition move, however large or skewed a symbol is.
+Larger limits (and pages far from either end) use range-partitioned sequence
+numbers instead, so no group is ever sorted in a single task.
 """
 
 from __future__ import annotations
@@ -18,6 +20,29 @@ def _cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _small(k: int) -> bool:
+    """Whether a per-group limit of ``k`` rows plans as a partial top-k."""
+    from marketframe.session import TOP_K_THRESHOLD
+    return k <= TOP_K_THRESHOLD
+
+
+def _by_position(df: DataFrame, group: Sequence[str], order: Sequence[str], keep, position: str | None,
+                 relabel=None) -> DataFrame:
+    """Rows whose 1-based position from the oldest satisfies ``keep(position, group size)``.
+
+    Positions come from range-partitioned numbering; group sizes from a small
+    per-group count joined back.  ``relabel(position, size)`` renumbers the
+    returned rows (default: their position from the oldest).
+    """
+    numbered = number_rows(df, group, order, "_pos")
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    out = numbered.join(counts, list(group)).where(keep(F.col("_pos"), F.col("_n")))
+    if position is None:
+        return out.select(*df.columns)
+    label = relabel(F.col("_pos"), F.col("_n")) if relabel else F.col("_pos")
+    return out.select(*df.columns, label.cast("long").alias(position))
+
+
 def last_n(df: DataFrame, group: Sequence[str], order: Sequence[str], n: int | None,
            position: str | None = None) -> DataFrame:
     """Per group, the last ``n`` rows in ``order``; ``None`` or 0 keeps all rows.
@@ -28,6 +53,9 @@ def last_n(df: DataFrame, group: Sequence[str], order: Sequence[str], n: int | N
         if position is None:
             return df
         return number_rows(df, group, order, position)
+    if not _small(n):
+        return _by_position(df, group, order, lambda pos, cnt: pos > cnt - n, position,
+                            lambda pos, cnt: pos - F.greatest(F.lit(0), cnt - n))
     desc = Window.partitionBy(*group).orderBy(*[F.col(c).desc() for c in order])
     kept = df.withColumn("_rn", F.row_number().over(desc)).where(F.col("_rn") <= n)
     if position is None:
@@ -39,6 +67,11 @@ def last_n(df: DataFrame, group: Sequence[str], order: Sequence[str], n: int | N
 def first_n(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], n: int | None,
             position: str | None = None) -> DataFrame:
     """Per group, the first ``n`` rows in ``order`` (all rows if ``n`` is None)."""
+    names = all(isinstance(c, str) for c in order)
+    if names and (n is None or not _small(n)):
+        if n is None:
+            return number_rows(df, group, list(order), position) if position else df
+        return _by_position(df, group, list(order), lambda pos, cnt: pos <= n, position)
     w = Window.partitionBy(*group).orderBy(*_cols(order))
     ranked = df.withColumn("_rn", F.row_number().over(w))
     if n is not None:
@@ -51,6 +84,8 @@ def first_n(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
 def page_head(df: DataFrame, group: Sequence[str], order: Sequence[str], offset: int, limit: int,
               position: str = "position") -> DataFrame:
     """Rows numbered [offset, offset + limit) from the oldest, per group."""
+    if not _small(offset + limit):
+        return _by_position(df, group, order, lambda pos, cnt: (pos > offset) & (pos <= offset + limit), position)
     w = Window.partitionBy(*group).orderBy(*_cols(order))
     ranked = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= offset + limit)
     return (ranked.where(F.col("_rn") > offset)
@@ -64,6 +99,10 @@ def page_tail(df: DataFrame, group: Sequence[str], order: Sequence[str], offset:
     With n rows numbered 0..n-1 from the oldest, the page is
     [max(0, n - offset - limit), n - offset); position is number + 1.
     """
+    if not _small(offset + limit):
+        def keep(pos: Column, cnt: Column) -> Column:
+            return (pos - 1 >= F.greatest(F.lit(0), cnt - offset - limit)) & (pos - 1 < cnt - offset)
+        return _by_position(df, group, order, keep, position)
     desc = Window.partitionBy(*group).orderBy(*[F.col(c).desc() for c in order])
     ranked = df.withColumn("_rn", F.row_number().over(desc)).where(F.col("_rn") <= offset + limit)
     kept = ranked.where(F.col("_rn") > offset)

@@ -140,3 +140,27 @@ def test_exact_quantile_paths_agree(spark, sf_dir):
         assert r.n == m.n
         for k in qs:
             assert abs(r[k] - m[k]) <= 1e-9 * max(1.0, abs(m[k]))
+
+
+def test_large_limits_use_numbering(spark, sf_dir, monkeypatch):
+    import marketframe.session as session
+    from marketframe.operators import ordering as O
+    trades = stored_trades(spark, sf_dir)
+    order = ["timestamp", "agg_trade_id"]
+    small = {
+        "last": O.last_n(trades, ["symbol"], order, 300, position="position"),
+        "first": O.first_n(trades, ["symbol"], order, 300, position="position"),
+        "head": O.page_head(trades, ["symbol"], order, 100, 250),
+        "tail": O.page_tail(trades, ["symbol"], order, 100, 250),
+    }
+    want = {k: sorted(map(tuple, v.collect())) for k, v in small.items()}
+    monkeypatch.setattr(session, "TOP_K_THRESHOLD", 10)
+    large = {
+        "last": O.last_n(trades, ["symbol"], order, 300, position="position"),
+        "first": O.first_n(trades, ["symbol"], order, 300, position="position"),
+        "head": O.page_head(trades, ["symbol"], order, 100, 250),
+        "tail": O.page_tail(trades, ["symbol"], order, 100, 250),
+    }
+    for k, v in large.items():
+        assert v.columns == small[k].columns, k
+        assert sorted(map(tuple, v.collect())) == want[k], k
