@@ -98,24 +98,10 @@ def candle_envelopes(candles: DataFrame, limit: int | None = 100) -> DataFrame:
 
 
 def json_envelopes(trades: DataFrame, limit: int = EXPORT_LIMIT, fill_nulls: bool = True) -> DataFrame:
-    """Per symbol: ``count`` and ``body``, a JSON ``{symbol, count, data}`` of its newest trades.
-
-    ``data`` lists trades oldest first with microsecond ISO times; null prices and
-    quantities are written as 0 when ``fill_nulls``.  Each envelope holds at most
-    ``limit`` records, so gathering one symbol's page into a row is bounded.
-    """
-    page = last_n(trades, ["symbol"], list(schemas.TRADE_ORDER), limit)
-    num = (lambda c: F.coalesce(F.col(c), F.lit(0.0))) if fill_nulls else F.col
-    record = F.struct(F.col("agg_trade_id"), ftime.iso_string(F.col("timestamp")).alias("timestamp"),
-                      F.col("symbol"), num("price").alias("price"), num("quantity").alias("quantity"),
-                      "first_trade_id", "last_trade_id", "is_buyer_maker", "is_best_match")
-    keyed = F.struct(F.col("timestamp").alias("_t"), F.col("agg_trade_id").alias("_id"), record.alias("r"))
-    grouped = page.groupBy("symbol").agg(F.sort_array(F.collect_list(keyed)).alias("_rows"))
-    data = F.transform(F.col("_rows"), lambda x: x["r"])
-    count = F.size("_rows").cast("int")
-    body = F.to_json(F.struct(F.col("symbol"), count.alias("count"), data.alias("data")),
-                     {"ignoreNullFields": "false"})
-    return grouped.select("symbol", count.alias("count"), body.alias("body"))
+    """Trade export: each symbol's newest ``limit`` trades; null price and quantity
+    are written as 0 when ``fill_nulls``."""
+    return envelopes(trades.select(*schemas.TRADE_COLUMNS), list(schemas.TRADE_ORDER), limit,
+                     ["price", "quantity"] if fill_nulls else None)
 
 
 def json_export(spark: SparkSession, root: str) -> DataFrame:

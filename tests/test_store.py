@@ -164,3 +164,43 @@ def test_large_limits_use_numbering(spark, sf_dir, monkeypatch):
     for k, v in large.items():
         assert v.columns == small[k].columns, k
         assert sorted(map(tuple, v.collect())) == want[k], k
+
+
+def test_json_export_matches_brute_force(spark, small_dir):
+    import json
+    from marketframe.plans.maintenance import json_export
+    from tests.oracle import duck
+    got = {r.symbol: json.loads(r.body) for r in json_export(spark, small_dir).collect()}
+    rows = duck(small_dir).execute("""
+        SELECT symbol, agg_trade_id, strftime(timestamp, '%Y-%m-%dT%H:%M:%S.%f') AS ts, coalesce(price, 0),
+               coalesce(quantity, 0), first_trade_id, last_trade_id, is_buyer_maker, is_best_match
+        FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC, agg_trade_id DESC) AS rn
+              FROM (SELECT DISTINCT * FROM agg_trades)) WHERE rn <= 1000
+        ORDER BY symbol, timestamp, agg_trade_id""").fetchall()
+    want: dict = {}
+    for r in rows:
+        want.setdefault(r[0], []).append(r)
+    assert set(got) == set(want)
+    for sym, body in got.items():
+        assert body["symbol"] == sym and body["count"] == len(want[sym]) == len(body["data"])
+        for rec, w in zip(body["data"], want[sym]):
+            assert (rec["symbol"], rec["agg_trade_id"], rec["timestamp"], rec["price"], rec["quantity"],
+                    rec["first_trade_id"], rec["last_trade_id"], rec["is_buyer_maker"],
+                    rec["is_best_match"]) == (w[0], w[1], w[2], w[3], w[4], w[5], w[6], w[7], w[8])
+
+
+def test_table_stats_counts_match(spark, sf_dir):
+    from marketframe.plans.catalog import table_stats
+    from tests.oracle import assert_same, duck
+    got = table_stats(spark, sf_dir).drop("size_mib")
+    sql = """
+        SELECT 'trades' AS data_type, symbol, count(*) AS rows, min(timestamp) AS first_time,
+               max(timestamp) AS last_time, 9 AS n_columns FROM agg_trades GROUP BY symbol
+        UNION ALL
+        SELECT 'orderbook', symbol, count(*), min(timestamp), max(timestamp), 129 FROM book_rows GROUP BY symbol"""
+    assert_same(got, duck(sf_dir), sql)
+    sizes = table_stats(spark, sf_dir).groupBy("data_type").agg(F.sum("size_mib").alias("mib")).collect()
+    on_disk = {"trades": os.path.getsize(os.path.join(sf_dir, "agg_trades.parquet")),
+               "orderbook": os.path.getsize(os.path.join(sf_dir, "book_rows.parquet"))}
+    for r in sizes:
+        assert abs(r.mib - on_disk[r.data_type] / 2**20) < 0.01 * 48 + 0.01
