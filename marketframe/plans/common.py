@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators.dedup import distinct_rows, distinct_trades
+from marketframe import schemas
+from marketframe.operators.dedup import distinct_trades
 from marketframe.session import prepare
 from marketframe.sources import tables
 
@@ -16,6 +17,10 @@ def stored_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_book_rows(spark: SparkSession, root: str) -> DataFrame:
-    """book_rows with repeated rows counted once (flat layout)."""
+    """book_rows with one row per (symbol, timestamp, tick_size) (flat layout).
+
+    Rows equal in that key are stored copies, so de-duplicating on the key
+    gives the distinct rows while letting a job read only the columns it uses.
+    """
     prepare(spark)
-    return distinct_rows(tables.read_book_rows(spark, root))
+    return tables.read_book_rows(spark, root).dropDuplicates(list(schemas.BOOK_KEY))
