@@ -31,6 +31,8 @@ from marketframe.session import shared_dir
 
 HOT_WINDOW = 5000
 CODECS = ("snappy", "gzip", "zstd")
+# Largest list of touched partitions joined as a broadcast table.
+BROADCAST_PARTITIONS = 100_000
 # Days around a batch's days searched for older copies of its keys (a
 # correction that moves a trade to another day stays within this window).
 MOVE_WINDOW_DAYS = 1
@@ -242,7 +244,11 @@ class MarketStore:
             search = self.read(spec, partitions=window)
         old = search.join(b.select(*spec.key), list(spec.key), "left_semi")
         touched_rows = batch_parts | {(r.symbol, r.date) for r in old.select("symbol", "date").distinct().collect()}
-        stored = self.read(spec, partitions=touched_rows).withColumn("_src", F.lit(0))
+        # One row per touched partition: a small table whose size is known here.
+        touched = self.spark.createDataFrame(sorted(touched_rows), "symbol string, date date")
+        if len(touched_rows) <= BROADCAST_PARTITIONS:
+            touched = F.broadcast(touched)
+        stored = search.join(touched, ["symbol", "date"], "left_semi").withColumn("_src", F.lit(0))
         both = stored.unionByName(b)
         new_rows = (keep_last(both, list(spec.key), [*rank, F.col("_src")])
                     .drop("_src").checkpoint(eager=True))
