@@ -18,6 +18,7 @@ from marketframe.operators import stats as S
 from marketframe.operators.cursor import after_cursor
 from marketframe.operators.dedup import distinct_rows, distinct_trades, keep_last
 from marketframe.operators.levels import flatten_levels, pack_levels, project_levels
+from marketframe.functions.trades import order_key
 from marketframe.operators.ordering import last_n
 from marketframe.plans.store import BOOKS, EARLIEST, HOT_WINDOW, TRADES, MarketStore
 from marketframe.session import fresh_dir, prepare
@@ -88,7 +89,9 @@ def refresh_hot_incremental(store: MarketStore, batch_keys: DataFrame, window: i
     For the symbols a batch touched: their current hot rows plus the batch's
     rows as now stored (read from the touched day partitions only) are reduced
     to one row per key, the newest ``window`` kept, and those symbols' hot
-    partitions overwritten.
+    partitions overwritten.  When a batch row replaced a hot row with a copy
+    older than the symbol's oldest hot row, the next-newest stored trade may
+    belong in the hot table; only such symbols are refreshed from their history.
     """
     symbols = [r.symbol for r in batch_keys.select("symbol").distinct().collect()]
     if not symbols:
@@ -99,8 +102,18 @@ def refresh_hot_incremental(store: MarketStore, batch_keys: DataFrame, window: i
               .join(batch_keys.select(*schemas.TRADE_KEY), list(schemas.TRADE_KEY), "left_semi")
               .drop("date").withColumn("_src", F.lit(1)))
     hot = store.hot(TRADES).where(F.col("symbol").isin(symbols)).withColumn("_src", F.lit(0))
+    key = list(schemas.TRADE_KEY)
+    oldest = hot.groupBy("symbol").agg(F.min(order_key(F.col("timestamp"), F.col("agg_trade_id"))).alias("_oldest"),
+                                       F.count(F.lit(1)).alias("_n"))
+    displaced = (merged.join(hot.select(*key), key, "left_semi").join(oldest, "symbol")
+                 .where((F.col("_n") >= window)
+                        & (order_key(F.col("timestamp"), F.col("agg_trade_id")) < F.col("_oldest"))))
+    rebuild = [r.symbol for r in displaced.select("symbol").distinct().collect()]
     rank = [F.coalesce(F.col(TRADES.arrival), F.lit(EARLIEST).cast("timestamp")), F.col("_src")]
-    both = keep_last(hot.unionByName(merged), list(schemas.TRADE_KEY), rank).drop("_src")
+    both = keep_last(hot.unionByName(merged), key, rank).drop("_src")
+    if rebuild:
+        both = both.where(~F.col("symbol").isin(rebuild)).unionByName(
+            store.trades(symbols=rebuild).select(*TRADES.stored))
     newest = last_n(both, ["symbol"], list(schemas.TRADE_ORDER), window).checkpoint(eager=True)
     store.replace_hot(newest, TRADES)
 

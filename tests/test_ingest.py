@@ -161,3 +161,23 @@ def test_store_codec(spark, small_dir, tmp_path):
     assert files and all(".zstd." in f for f in files)
     with pytest.raises(ValueError):
         MarketStore(spark, str(tmp_path / "x"), codec="lz77")
+
+
+def test_hot_fold_refills_a_trade_pushed_out_of_the_window(spark):
+    from marketframe.plans.ingest import refresh_hot_incremental
+    store = new_store(spark, "test-hot-fold")
+    rows = [("A", i, dt.datetime(2024, 1, 1, 0, i), 1.0, 1.0, i, i, True, True) for i in range(1, 11)]
+    load_trades(store, spark.createDataFrame(rows, schemas.TRADES))
+    store.refresh_hot(TRADES, 3)
+    assert sorted(r.agg_trade_id for r in store.hot(TRADES).collect()) == [8, 9, 10]
+    # Made-up correction: trade 10 moves before all others, so trade 7 enters the newest three.
+    fix = spark.createDataFrame([("A", 10, dt.datetime(2023, 12, 31), 1.0, 1.0, 10, 10, True, True,
+                                  dt.datetime(2024, 1, 2))], WITH_ARRIVAL)
+    store.merge(fix, TRADES, move_window_days=None)
+    refresh_hot_incremental(store, fix, 3)
+    assert sorted(r.agg_trade_id for r in store.hot(TRADES).collect()) == [7, 8, 9]
+    later = spark.createDataFrame([("A", 11, dt.datetime(2024, 1, 1, 1), 2.0, 1.0, 11, 11, True, True,
+                                    dt.datetime(2024, 1, 2))], WITH_ARRIVAL)
+    store.merge(later, TRADES)
+    refresh_hot_incremental(store, later, 3)
+    assert sorted(r.agg_trade_id for r in store.hot(TRADES).collect()) == [8, 9, 11]
