@@ -85,6 +85,9 @@ def _escape(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
 
 
+escape_partition = _escape
+
+
 def _glob_safe(value: str) -> bool:
     return not any(c in value for c in ",}")
 
@@ -264,6 +267,12 @@ class MarketStore:
     def _partition_path(self, spec: TableSpec, symbol: str, date) -> str:
         return f"{self.path(spec.name)}/symbol={_escape(symbol)}/date={date}"
 
+    def delete_owned(self, path: str) -> None:
+        """Delete a folder of this store (only in a store created in this run)."""
+        if not path.startswith(self.root + "/"):
+            raise ValueError("path outside the store")
+        self._delete(path)
+
     def _delete(self, path: str) -> None:
         if not self.owned:
             raise PermissionError("only a store created in this run deletes its folders")

@@ -204,3 +204,16 @@ def test_table_stats_counts_match(spark, sf_dir):
                "orderbook": os.path.getsize(os.path.join(sf_dir, "book_rows.parquet"))}
     for r in sizes:
         assert abs(r.mib - on_disk[r.data_type] / 2**20) < 0.01 * 48 + 0.01
+
+
+def test_aggregates_are_partial_hash_aggregates(spark, sf_dir):
+    from marketframe.operators.dedup import keep_last
+    from marketframe.plans import candles, trades
+    plan = candles.hourly_candles(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan and "SortAggregate" not in plan
+    t = stored_trades(spark, sf_dir).withColumn("received_at", F.col("timestamp"))
+    upsert = keep_last(t, ["symbol", "agg_trade_id"], [F.col("received_at")])
+    plan = upsert._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan and "SortAggregate" not in plan
+    plan = trades.latest_ticker(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "WindowGroupLimit" in plan
