@@ -60,7 +60,7 @@ def _normalise(df: DataFrame, target: T.StructType, symbol: str | None = None) -
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         elif f.name == "symbol":
             cols.append(F.lit(symbol).cast("string").alias("symbol") if symbol else
-                        F.regexp_extract(F.input_file_name(), r"([A-Z0-9]+)(_[0-9]{8})?\.parquet$", 1).alias("symbol"))
+                        F.regexp_extract(F.col("_metadata.file_name"), r"^([A-Z0-9]+)(_[0-9]{8})?\.parquet$", 1).alias("symbol"))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

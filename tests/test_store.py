@@ -56,6 +56,12 @@ def test_legacy_files_with_nanoseconds_and_int_ticks(spark):
     book_b.to_parquet(pb, version="2.6")
     books = legacy.read_legacy_books(spark, [pa, pb]).collect()
     assert sorted(r.tick_size for r in books) == [1.0, 1.0, 10.0, 10.0]
+    nosym = pd.DataFrame({"agg_trade_id": [3], "timestamp": ts[:1], "price": [1.0], "quantity": [1.0],
+                          "first_trade_id": [3], "last_trade_id": [3], "is_buyer_maker": [True],
+                          "is_best_match": [True]})
+    pn = os.path.join(folder, "ETHUSDT_20290601.parquet")
+    nosym.to_parquet(pn, version="2.6")
+    assert [r.symbol for r in legacy.read_legacy_trades(spark, [pn]).collect()] == ["ETHUSDT"]
     assert sorted(r.ask_price[1] is None for r in books) == [False, False, True, True]
     assert all(len(r.bid_price) == 15 for r in books)
 
