@@ -249,24 +249,49 @@ def dense_ohlcv(trades: DataFrame, timeframe: str = "1h", dense: bool = True) ->
     return densify(candles, timeframe) if dense else candles
 
 
-def multi_timeframe(trades: DataFrame, timeframes: list[str], dense: bool = True) -> DataFrame:
+def multi_timeframe(trades: DataFrame, timeframes: list[str], dense: bool = True,
+                    materialize: bool = True) -> DataFrame:
     """Candles at several timeframes stacked, tagged with a ``timeframe`` column.
 
-    Day-aligned fixed widths that are multiples of the finest one are rolled up
-    from the finest candles, so trades are scanned and shuffled once for all of
-    them; other timeframes are computed from trades directly.
+    Trades are aggregated once into the finest day-aligned timeframe requested
+    (one day when only calendar rules are), and that keyed table is
+    checkpointed: it is bounded by symbols x buckets, not by trade count.
+    Every coarser day-aligned width that is a multiple of it, and every
+    calendar rule, is rolled up from it.  Odd widths anchored at a symbol's
+    first day are computed from trades directly.  ``materialize=False`` keeps
+    the shared table as part of one plan instead of checkpointing it.
     """
+    from marketframe.session import shared_dir
+
     parsed = [parse_timeframe(t) for t in timeframes]
     aligned = [t for t in parsed if t.aligned_to_day]
-    base_tf = min(aligned, key=lambda t: t.seconds) if aligned else None
-    base = ohlcv_keyed(trades, base_tf.text) if base_tf else None
+    if aligned:
+        base_tf = min(aligned, key=lambda t: t.seconds)
+    elif any(t.calendar for t in parsed):
+        base_tf = parse_timeframe("1D")
+    else:
+        base_tf = None
+    users = [t for t in parsed if base_tf is not None and _nests(t, base_tf)]
+    base = None
+    if users:
+        base = ohlcv_keyed(trades, base_tf.text)
+        if materialize and (len(users) > 1 or users[0].text != base_tf.text):
+            shared_dir(trades.sparkSession)
+            base = base.checkpoint(eager=True)
     out = None
     for tf in parsed:
-        if base_tf is not None and tf.aligned_to_day and tf.seconds % base_tf.seconds == 0:
-            keyed = base if tf.seconds == base_tf.seconds else rollup(base, tf.text)
+        if tf in users:
+            keyed = base if tf.seconds == base_tf.seconds and not tf.calendar else rollup(base, tf.text)
         else:
             keyed = ohlcv_keyed(trades, tf.text)
         candles = keyed.drop("_open_key", "_close_key")
         part = (densify(candles, tf.text) if dense else candles).withColumn("timeframe", F.lit(tf.text))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _nests(tf: Timeframe, base: Timeframe) -> bool:
+    """Whether buckets of ``base`` (day-aligned) lie wholly inside buckets of ``tf``."""
+    if tf.calendar:
+        return True
+    return tf.aligned_to_day and tf.seconds % base.seconds == 0
