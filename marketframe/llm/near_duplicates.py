@@ -32,7 +32,7 @@ _LISTED, _SHARED = 32, 8
 #: Hashes in the sketch that estimates similarity.
 _SKETCH = 128
 #: Members of a list that are compared in one piece.
-_BLOCK = 512
+_BLOCK = 1024
 
 
 def _binary(values: Sequence[np.ndarray]) -> pa.Array:
@@ -56,11 +56,13 @@ def _sketches(size: int):
 
 
 def _sets(size: int):
+    """Whole shingle sets, sorted; 32 bits tell a pair's shingles apart and halve what is shuffled."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], _binary(shingle_sets(part["text"], size))], names=["id", "set"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], _binary([
+                        (s >> np.uint64(32)).astype(np.uint32) for s in shingle_sets(part["text"], size)])], names=["id", "set"])
     return run
 
 
@@ -166,7 +168,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
         for batch in batches:
             keep = []
             for x, y in zip(batch["set_a"], batch["set_b"]):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                a, b = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
                 at = np.searchsorted(b, a)
                 same = int((b[np.minimum(at, len(b) - 1)] == a).sum())
                 keep.append(100 * same >= percent * (len(a) + len(b) - same))
@@ -190,10 +192,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     rows = stored(docs.mapInArrow(_sketches(size), "doc_id long, n_shingles long, set_id binary, low array<long>, sketch binary"),
                   "sketches")
     linkable = rows.where("n_shingles > 0 and doc_id is not null")
-    classes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("id"))
-    first = (linkable.join(classes, "set_id").where("doc_id = id").dropDuplicates(["set_id"])
-             .select("id", "n_shingles", "low", "sketch"))
+    first = linkable.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "low", "sketch")).alias("x")).select(
+        "set_id", F.col("x.doc_id").alias("id"), "x.n_shingles", "x.low", "x.sketch")
     one = stored(first, "distinct-sets")
+    classes = one.select("set_id", "id")
 
     # Retained hashes that several sets share; each set enters its rarest ones.
     values = one.select("id", F.size("low").alias("n"), F.explode("low").alias("value"))
@@ -215,7 +217,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
                   .sortWithinPartitions("value", "piece", F.xxhash64("value", "id")))
         return placed.mapInArrow(_pairs(percent / 100, star), "a long, b long")
 
-    hubs = entries.withColumn("component", F.col("id")).withColumn("piece", F.col("block").cast("long"))
+    # A quarter of the lists is enough to bring most of a group together.
+    hubs = entries.where(F.pmod("value", F.lit(4)) == 0).withColumn("component", F.col("id")).withColumn("piece", F.col("block").cast("long"))
     links = _confirmed(candidates(hubs, True), docs, size, percent)
     found = connected_components(links)
 
