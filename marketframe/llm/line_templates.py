@@ -30,20 +30,20 @@ def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortes
     different line.
     """
     lines = (docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-             .withColumn("words", F.split(F.trim("line"), r"\s+")).where(F.size("words") >= shortest)
+             .withColumn("words", F.split(F.trim("line"), " ")).where(F.size("words") >= shortest)
              .withColumn("leaf", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _general))))
     # Small rows first: only leaves that several documents share go on with their text.
     leaves = (lines.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= documents).select("leaf"))
     shared = stored(lines.select("leaf", "line", "doc_id").join(leaves, "leaf", "left_semi").distinct()
                     .groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n")), "shared-lines")
-    places = shared.select("leaf", "line", "n", F.posexplode(F.split(F.trim("line"), r"\s+")).alias("at", "word"))
+    places = shared.select("leaf", "line", "n", F.posexplode(F.split(F.trim("line"), " ")).alias("at", "word"))
     places = places.withColumn("word", _general(F.col("word")))
     common = (places.groupBy("leaf", "at", "word").agg(F.sum("n").alias("_n"))
               .where((F.col("_n") >= documents) & (F.col("word") != _FIELD)).drop("_n"))
     known = (places.join(common, ["leaf", "at", "word"]).groupBy("leaf", "line", "n")
              .agg(F.map_from_entries(F.collect_list(F.struct("at", "word"))).alias("fixed")))
-    words = F.size(F.split(F.trim("line"), r"\s+"))
+    words = F.size(F.split(F.trim("line"), " "))
     named = (known.where(F.size("fixed") >= F.ceil(words * fixed)).withColumn(
         "template", F.array_join(F.transform(F.sequence(F.lit(0), words - 1),
                                              lambda i: F.coalesce(F.try_element_at("fixed", i), F.lit(_FIELD))), " ")))
