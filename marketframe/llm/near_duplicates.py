@@ -160,7 +160,8 @@ def _pairs(similarity: float, star: bool):
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     pairs = stored(pairs.distinct(), "candidate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = pairs.select(F.col("a").alias("doc_id")).distinct().unionByName(
+        pairs.select(F.col("b").alias("doc_id")).distinct())
     sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(size), "id long, set binary")
                   , "shingle-sets")
 
