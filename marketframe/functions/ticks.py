@@ -28,6 +28,6 @@ def exact_tick_index(price_text: Column, tick: Column) -> Column:
     The tick is taken in its shortest decimal form (0.1 -> 0.1 exactly), so
     0.3 at tick 0.1 is bucket 3 and 1.0 is bucket 10.
     """
-    price_dec = price_text.cast("decimal(20,8)")
+    price_dec = price_text.try_cast("decimal(20,8)")
     tick_dec = tick.cast("string").cast("decimal(20,10)")
     return F.floor(price_dec / tick_dec).cast("long")

@@ -29,7 +29,8 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def from_epoch_nanos(nanos: Column) -> Column:
     """Nanosecond epoch integers (as written by pandas) truncated to microseconds."""
-    return F.timestamp_micros(F.floor(nanos / F.lit(1000)).cast("long"))
+    whole = nanos - F.pmod(nanos, F.lit(1000))            # doubles cannot hold today's nanoseconds
+    return F.timestamp_micros(F.call_function("div", whole, F.lit(1000)))
 
 
 def from_iso(text: Column) -> Column:

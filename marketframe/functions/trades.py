@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def taker_side(is_buyer_maker: Column) -> Column:
-    """'sell' when the buyer was the maker (the taker sold), else 'buy'."""
-    return F.when(is_buyer_maker, F.lit("sell")).when(is_buyer_maker.isNotNull(), F.lit("buy"))
+    """'sell' when the buyer was the maker (the taker sold), else 'buy', also when it is unknown."""
+    return F.when(is_buyer_maker, F.lit("sell")).otherwise(F.lit("buy"))
 
 
 def notional(price: Column, quantity: Column) -> Column:

@@ -65,10 +65,10 @@ def trade_rules(columns: Sequence[str] = schemas.TRADE_COLUMNS) -> list[tuple[st
     for c in columns:
         any_null = any_null | F.col(c).isNull()
     return [
-        ("price_positive", F.col("price") > 0),
-        ("quantity_positive", F.col("quantity") > 0),
+        ("price_positive", (F.col("price") > 0) & ~F.isnan("price")),
+        ("quantity_positive", (F.col("quantity") > 0) & ~F.isnan("quantity")),
         ("id_positive", F.col("agg_trade_id") > 0),
-        ("symbol_present", F.col("symbol").isNotNull() & (F.trim(F.col("symbol")) != "")),
+        ("symbol_present", F.col("symbol").isNotNull() & F.col("symbol").rlike(r"\S")),
         ("fields_present", ~any_null),
     ]
 

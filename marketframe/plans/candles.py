@@ -107,7 +107,7 @@ def candle_query(trades: DataFrame, timeframe: str = "1h", limit: int | None = C
 def get_ohlcv(spark: SparkSession, root: str, start=CANDLE_QUERY_START, end=CANDLE_QUERY_END,
               timeframe: str = "1h", limit: int | None = CANDLE_QUERY_LIMIT) -> DataFrame:
     """Per symbol: candles of trades in [start, end], newest ``limit`` buckets (default hourly, 100)."""
-    trades = stored_trades(spark, root)
+    trades = stored_trades(spark, root, start, end)
     return _select(candle_query(trades, timeframe, limit, start, end))
 
 

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe import schemas
 from marketframe.operators.dedup import distinct_trades
+from marketframe.operators.filters import Instant, time_range
 from marketframe.session import prepare
 from marketframe.sources import tables
 
 
-def stored_trades(spark: SparkSession, root: str) -> DataFrame:
-    """agg_trades with one row per (symbol, agg_trade_id); stored copies count once."""
+def stored_trades(spark: SparkSession, root: str, start: Instant = None, end: Instant = None) -> DataFrame:
+    """agg_trades with one row per (symbol, agg_trade_id); stored copies count once.
+
+    Copies are identical, so the time bounds apply before they are removed and reach the scan.
+    """
     prepare(spark)
-    return distinct_trades(tables.read_trades(spark, root))
+    return distinct_trades(time_range(tables.read_trades(spark, root), start, end))
 
 
 def stored_book_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -33,9 +33,9 @@ HOT_WINDOW = 5000
 CODECS = ("snappy", "gzip", "zstd")
 # Largest list of touched partitions joined as a broadcast table.
 BROADCAST_PARTITIONS = 100_000
-# Days around a batch's days searched for older copies of its keys (a
-# correction that moves a trade to another day stays within this window).
-MOVE_WINDOW_DAYS = 1
+# Days around a batch's days searched for older copies of its keys: all days,
+# as a correction may move a trade to any other.
+MOVE_WINDOW_DAYS = None
 # Characters Spark escapes in partition folder names (as %XX), on any platform.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
 TRADE_SORT = ("symbol", "date", "timestamp", "agg_trade_id")
@@ -92,14 +92,14 @@ def _glob_safe(value: str) -> bool:
     return not any(c in value for c in ",}")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -126,7 +126,7 @@ class MarketStore:
         """A new store at an absent root, owned by this run."""
         if path_exists(spark, root):
             raise FileExistsError(root)
-        p, fs = _hadoop_path(spark, root)
+        p, fs = hadoop_path(spark, root)
         fs.mkdirs(p)
         return cls(spark, root, owned=True, codec=codec)
 
@@ -162,7 +162,7 @@ class MarketStore:
             return None
         found: list[str] = []
         for pattern in patterns:
-            p, fs = _hadoop_path(self.spark, pattern)
+            p, fs = hadoop_path(self.spark, pattern)
             matches = fs.globStatus(p)
             found += [str(m.getPath()) for m in (matches or [])]
         return found
@@ -276,7 +276,7 @@ class MarketStore:
     def _delete(self, path: str) -> None:
         if not self.owned:
             raise PermissionError("only a store created in this run deletes its folders")
-        p, fs = _hadoop_path(self.spark, path)
+        p, fs = hadoop_path(self.spark, path)
         if fs.exists(p):
             fs.delete(p, True)
 

@@ -57,7 +57,8 @@ WHERE timestamp >= TIMESTAMPTZ '{RANGE_START}+00' AND timestamp <= TIMESTAMPTZ '
 
 def trailing_hour(spark: SparkSession, root: str, as_of=TRAILING_AS_OF, hours: float = 1.0) -> DataFrame:
     """Trades strictly after as_of - 1 hour (no upper bound)."""
-    return trailing_window(stored_trades(spark, root), as_of, hours)
+    prepare(spark)
+    return distinct_trades(trailing_window(tables.read_trades(spark, root), as_of, hours))
 
 
 TRAILING_HOUR_SQL = f"""
@@ -113,7 +114,7 @@ def trade_query(trades: DataFrame, start=None, end=None, limit: int | None = TRA
 def get_trades(spark: SparkSession, root: str, start=TRADES_QUERY_START, end=None,
                limit: int | None = TRADES_QUERY_LIMIT) -> DataFrame:
     """Per symbol, the newest ``limit`` trades in [start, end] (default 1,000 from the query start)."""
-    return trade_query(stored_trades(spark, root), start, end, limit)
+    return trade_query(stored_trades(spark, root, start, end), start, end, limit)
 
 
 GET_TRADES_SQL = f"""
@@ -166,7 +167,7 @@ def side_and_notional(spark: SparkSession, root: str) -> DataFrame:
 
 
 SIDE_AND_NOTIONAL_SQL = f"""
-SELECT {COLS}, CASE WHEN is_buyer_maker THEN 'sell' WHEN is_buyer_maker IS NOT NULL THEN 'buy' END AS side,
+SELECT {COLS}, CASE WHEN is_buyer_maker THEN 'sell' ELSE 'buy' END AS side,
        price * quantity AS notional FROM {_DISTINCT}
 """
 
@@ -182,7 +183,7 @@ DEDUP_SQL = f"SELECT DISTINCT {COLS} FROM agg_trades"
 
 def day_vwap(spark: SparkSession, root: str, start=VWAP_START, end=VWAP_END) -> DataFrame:
     """VWAP, trade count and volume per symbol over one day (both ends inclusive)."""
-    t = time_range(stored_trades(spark, root), start, end)
+    t = stored_trades(spark, root, start, end)
     return A.vwap(t).select("symbol", "vwap", "trades", "volume")
 
 

@@ -53,12 +53,13 @@ def _bool(text: Column) -> Column:
 
 
 def _double(text: Column) -> Column:
-    return text.try_cast("double")
+    number = text.try_cast("double")
+    return F.when(~F.isnan(number), number)
 
 
 def parse_page(payload: Column) -> Column:
-    """Array of raw trade structs (all fields as text), null if the page does not parse."""
-    return F.from_json(payload, RAW_PAGE, _PARSE).cast(T.ArrayType(NAMED_TRADE))
+    """Array of raw trade structs (all fields as text), null if the page is not a JSON array or does not parse."""
+    return F.when(payload.rlike(r"^\s*\["), F.from_json(payload, RAW_PAGE, _PARSE).cast(T.ArrayType(NAMED_TRADE)))
 
 
 def trade_columns(raw: Column, symbol: Column) -> list[Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.plans.ingest import load_books, load_trades, new_store
-from marketframe.plans.store import BOOKS, TRADES
+from marketframe.plans.store import BOOKS, TRADES, hadoop_path
 from marketframe.session import fresh_dir, prepare
 from marketframe.sources import tables
 from marketframe.streaming.books import BookStream
@@ -28,6 +28,10 @@ RETENTION_AS_OF = dt.datetime(2029, 6, 17)
 
 
 def _landing(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A landing table as a stream, whether it is one file or a folder of files."""
+    path, files = hadoop_path(spark, tables.table_path(root, name))
+    if files.getFileStatus(path).isDirectory():
+        return landing_stream(spark, tables.table_path(root, name))
     return landing_stream(spark, root, f"{name}.parquet")
 
 
