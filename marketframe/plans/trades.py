@@ -285,3 +285,27 @@ SELECT s.symbol, lp.last_price, coalesce(w.trades_24h, 0) AS trades_24h, coalesc
 FROM (SELECT DISTINCT symbol FROM t) s LEFT JOIN lp USING (symbol) LEFT JOIN w USING (symbol)
 LEFT JOIN lb USING (symbol)
 """
+
+
+def trade_flow_by_side(spark: SparkSession, root: str) -> DataFrame:
+    """Taker buy and sell volume and notional per symbol and hour with trades; missing numbers add nothing."""
+    t = stored_trades(spark, root)
+    side = taker_side(F.col("is_buyer_maker"))
+    amounts = {"volume": F.col("quantity"), "notional": notional(F.col("price"), F.col("quantity"))}
+
+    def total(wanted: str, name: str):
+        counted = F.when((side == wanted) & ~F.isnan(amounts[name]), amounts[name])
+        return F.coalesce(F.sum(counted), F.lit(0.0)).alias(f"{wanted}_{name}")
+
+    return (t.groupBy("symbol", F.date_trunc("hour", "timestamp").alias("hour"))
+            .agg(*[total(wanted, name) for name in amounts for wanted in ("buy", "sell")]))
+
+
+TRADE_FLOW_BY_SIDE_SQL = f"""
+SELECT symbol, date_trunc('hour', timestamp) AS hour,
+  coalesce(sum(quantity) FILTER (WHERE is_buyer_maker IS NOT TRUE AND NOT isnan(quantity)), 0) AS buy_volume,
+  coalesce(sum(quantity) FILTER (WHERE is_buyer_maker AND NOT isnan(quantity)), 0) AS sell_volume,
+  coalesce(sum(price * quantity) FILTER (WHERE is_buyer_maker IS NOT TRUE AND NOT isnan(price * quantity)), 0) AS buy_notional,
+  coalesce(sum(price * quantity) FILTER (WHERE is_buyer_maker AND NOT isnan(price * quantity)), 0) AS sell_notional
+FROM {_DISTINCT} GROUP BY 1, 2
+"""

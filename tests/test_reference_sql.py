@@ -28,6 +28,8 @@ CASES = [
     (trades.latest_ticker, trades.LATEST_TICKER_SQL),
     (trades.high_water_marks, trades.HIGH_WATER_MARKS_SQL),
     (trades.trade_id_gaps, trades.TRADE_ID_GAPS_SQL),
+    (trades.trade_flow_by_side, trades.TRADE_FLOW_BY_SIDE_SQL),
+    (maintenance.import_legacy_trades, maintenance.IMPORT_LEGACY_TRADES_SQL),
     (trades.market_dashboard, trades.MARKET_DASHBOARD_SQL),
     (book.mid_spread_bps, book.MID_SPREAD_BPS_SQL),
     (book.spread_summary, book.SPREAD_SUMMARY_SQL),
