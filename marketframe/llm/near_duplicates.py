@@ -2,7 +2,8 @@
 
 One hash function orders all shingles; a document's sketch is its smallest hashes.
 Documents with a common retained hash meet in that hash's inverted list, the union of
-two sketches estimates their similarity, and whole shingle sets confirm each link.
+two sketches estimates their similarity, a bitmap bounds it from above, and whole shingle
+sets confirm each link.
 
 Three things keep large groups in bounds.  Documents with equal sets count as one.  Of
 its retained hashes a document enters only the rarest lists, as many as any similar
@@ -31,6 +32,8 @@ from marketframe.llm.words import shingle_sets
 _LISTED, _SHARED = 32, 8
 #: Hashes in the sketch that estimates similarity.
 _SKETCH = 128
+#: Bits of the bitmap that bounds similarity from above.
+_BITS = 2048
 #: Members of a list that are compared in one piece.
 _BLOCK = 1024
 
@@ -39,30 +42,47 @@ def _binary(values: Sequence[np.ndarray]) -> pa.Array:
     return pa.array([v.tobytes() for v in values], pa.binary())
 
 
-def _sketches(size: int):
+def _lowest(size: int):
+    """Size, digest and smallest hashes of every document's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 sets = shingle_sets(part["text"], size)
-                low = [s[:_LISTED].view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array(low, pa.list_(pa.int64())),
-                     _binary([(s[:_SKETCH] >> np.uint64(32)).astype(np.uint32) for s in sets])],
-                    names=["doc_id", "n_shingles", "set_id", "low", "sketch"])
+                     pa.array([s[:_LISTED].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_id", "low"])
     return run
 
 
+def _bitmap(hashes: np.ndarray) -> np.ndarray:
+    bits = np.zeros(_BITS, bool)
+    bits[hashes % _BITS] = True
+    return np.packbits(bits)
+
+
 def _sets(size: int):
-    """Whole shingle sets, sorted; 32 bits tell a pair's shingles apart and halve what is shuffled."""
+    """Whole shingle sets, sorted, with their sketches and bitmaps.
+
+    32 bits tell a pair's shingles apart and halve what is shuffled.  Rows that repeat
+    a document lie in one task, which passes the first on.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], _binary([
-                        (s >> np.uint64(32)).astype(np.uint32) for s in shingle_sets(part["text"], size)])], names=["id", "set"])
+                new = []
+                for x in part["doc_id"].to_pylist():
+                    new.append(x not in seen)
+                    seen.add(x)
+                part = part.filter(pa.array(new, pa.bool_()))
+                sets = [(s >> np.uint64(32)).astype(np.uint32) for s in shingle_sets(part["text"], size)]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _binary([s[:_SKETCH] for s in sets]),
+                     _binary([_bitmap(s) for s in sets]), _binary(sets)], names=["id", "n_shingles", "sketch", "bitmap", "set"])
     return run
 
 
@@ -96,6 +116,7 @@ def _pairs(similarity: float, star: bool):
         table = np.full((len(ids), _SKETCH), 0xFFFFFFFF, np.uint32)
         for k, x in enumerate(sketches):
             table[k, :len(x)] = x
+        bitmaps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(ids), -1)
         lists = rows["lists"].to_pylist()
         across = len(set(blocks.tolist())) > 1
         bits = None
@@ -134,7 +155,10 @@ def _pairs(similarity: float, star: bool):
             others, common = others[some], common[some]
             if not len(others):
                 continue
-            for b in others[_estimates(table, sizes, a, others, common, similarity)]:
+            others = others[_estimates(table, sizes, a, others, common, similarity)]
+            # Each bit that differs stands for a shingle that only one of the two has.
+            apart, both = np.bitwise_count(bitmaps[others] ^ bitmaps[a]).sum(1, dtype=np.int64), sizes[others] + sizes[a]
+            for b in others[both - apart >= similarity * (both + apart) - 1e-6]:
                 # Two documents share several lists; the first one reports them.
                 if star or min(set(lists[a]) & set(lists[b])) == value:
                     yield (int(ids[a]), int(ids[b])) if ids[a] < ids[b] else (int(ids[b]), int(ids[a]))
@@ -157,13 +181,9 @@ def _pairs(similarity: float, star: bool):
     return run
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     pairs = stored(pairs.distinct(), "candidate-pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).distinct().unionByName(
-        pairs.select(F.col("b").alias("doc_id")).distinct())
-    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(size), "id long, set binary")
-                  , "shingle-sets")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,48 +210,56 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     equal; a row without doc_id is returned, not kept, and links with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = stored(docs.mapInArrow(_sketches(size), "doc_id long, n_shingles long, set_id binary, low array<long>, sketch binary"),
-                  "sketches")
+    rows = stored(docs.mapInArrow(_lowest(size), "doc_id long, n_shingles long, set_id binary, low array<long>"), "smallest-hashes")
     linkable = rows.where("n_shingles > 0 and doc_id is not null")
-    first = linkable.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "low", "sketch")).alias("x")).select(
-        "set_id", F.col("x.doc_id").alias("id"), "x.n_shingles", "x.low", "x.sketch")
-    one = stored(first, "distinct-sets")
+    one = stored(linkable.groupBy("set_id").agg(F.min(F.struct("doc_id", "low")).alias("x"))
+                 .select("set_id", F.col("x.doc_id").alias("id"), "x.low"), "distinct-sets")
     classes = one.select("set_id", "id")
 
     # Retained hashes that several sets share; each set enters its rarest ones.
     values = one.select("id", F.size("low").alias("n"), F.explode("low").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     need = F.when(F.col("n") <= int(_LISTED * percent / 100), F.ceil(F.col("n") * percent / 100)).otherwise(_SHARED)
-    ranked = (values.join(shared, "value").groupBy("id", "n")
-              .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("m"))   # at most 32
-              .withColumn("m", F.slice("m", 1, F.greatest(F.lit(0), (F.size("m") + 1 - need)).cast("int"))))
-    entries = stored(ranked.where(F.size("m") > 0)
-                     .select("id", F.transform("m", lambda x: x["value"]).alias("lists"), F.explode("m").alias("x"))
-                     .select("id", "lists", "x.value", "x.members"), "inverted-lists")
-    blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
-    entries = entries.join(one.select("id", "n_shingles", "sketch"), "id").withColumn(
-        "block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    fields = ["value", "piece", "block", "id", "component", "n_shingles", "lists", "sketch"]
+    listed = stored(values.join(shared, "value").groupBy("id", "n")
+                    .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("m"))   # at most 32
+                    .select("id", F.slice("m", 1, F.greatest(F.lit(0), (F.size("m") + 1 - need)).cast("int")).alias("m"))
+                    .where(F.size("m") > 0), "inverted-lists")
+
+    # Only documents in such lists need more than their smallest hashes: their texts are read once more.
+    # The build side is the ids, so texts are not sorted.
+    needed = listed.select(F.col("id").alias("doc_id")).distinct().hint("shuffle_hash")
+    sets = stored(docs.join(needed, "doc_id", "left_semi")
+                  .mapInArrow(_sets(size), "id long, n_shingles long, sketch binary, bitmap binary, set binary"), "shingle-sets")
+    cards = sets.drop("set")
 
     def candidates(members: DataFrame, star: bool) -> DataFrame:
-        placed = (members.select(*fields).repartition("value", "piece")
-                  .sortWithinPartitions("value", "piece", F.xxhash64("value", "id")))
-        return placed.mapInArrow(_pairs(percent / 100, star), "a long, b long")
+        """Pairs within lists; ``members`` has id, component and the lists m of a document."""
+        entries = members.join(cards, "id").withColumn(
+            "lists", F.array().cast("array<long>") if star else F.transform("m", lambda x: x["value"])).select(
+            "id", "component", "n_shingles", "lists", "sketch", "bitmap", F.explode("m").alias("x")).select("*", "x.value", "x.members")
+        blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
+        entries = entries.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        if star:
+            entries = entries.withColumn("piece", F.col("block").cast("long"))
+        else:                                               # each pair of blocks meets in one piece
+            entries = entries.withColumn("_o", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn(
+                "piece", F.least("block", "_o").cast("long") * (1 << 31) + F.greatest("block", "_o"))
+        return (entries.drop("x", "members", "_o").repartition("value", "piece")
+                .sortWithinPartitions("value", "piece", F.xxhash64("value", "id"))
+                .mapInArrow(_pairs(percent / 100, star), "a long, b long"))
 
     # A quarter of the lists is enough to bring most of a group together.
-    hubs = entries.where(F.pmod("value", F.lit(4)) == 0).withColumn("component", F.col("id")).withColumn("piece", F.col("block").cast("long"))
-    links = _confirmed(candidates(hubs, True), docs, size, percent)
+    hubs = listed.select("id", F.col("id").alias("component"), F.filter("m", lambda x: F.pmod(x["value"], F.lit(4)) == 0).alias("m"))
+    links = _confirmed(candidates(hubs.where(F.size("m") > 0), True), sets, percent)
     found = connected_components(links)
 
-    known = entries.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    open_lists = (known.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                  .where("x <> y").select("value"))
-    # Each pair of blocks meets in one piece.
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    pieces = known.join(open_lists, "value", "left_semi").withColumn("_o", other).withColumn(
-        "piece", F.least("block", "_o").cast("long") * (1 << 31) + F.greatest("block", "_o"))
-    more = _confirmed(candidates(pieces, False), docs, size, percent)
+    known = (listed.join(found.withColumnRenamed("node", "id"), "id", "left")
+             .select("id", F.coalesce("component", "id").alias("component"), F.explode("m").alias("x")))
+    open_lists = (known.groupBy("x.value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low <> high").select("value"))
+    still = (known.withColumn("value", F.col("x.value")).join(open_lists, "value", "left_semi")
+             .groupBy("id", "component").agg(F.collect_list("x").alias("m")))   # at most 32
+    more = _confirmed(candidates(still, False), sets, percent)
     found = connected_components(links.unionByName(more))
 
     groups = classes.join(found, classes["id"] == found["node"], "left").select(
