@@ -85,7 +85,6 @@ def _escape(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
 
 
-escape_partition = _escape
 
 
 def _glob_safe(value: str) -> bool:
@@ -189,6 +188,7 @@ class MarketStore:
         else:
             df = reader.option("basePath", self.path(spec.name)).parquet(*folders)
         df = df.select(*spec.stored, F.col("date").cast("date").alias("date"))
+        df = df.where("timestamp is not null or date is null")      # a day emptied by a merge holds one empty row
         floor = self.retention_floor(spec)
         if floor is not None:
             df = df.where(F.col("date") >= F.lit(floor).cast("date"))
@@ -224,12 +224,13 @@ class MarketStore:
         """Upsert ``batch`` by key.
 
         A batch row replaces the stored row with its key unless the stored copy
-        arrived later (tables with an arrival column); within the batch the last
-        arrival wins.  Only partitions holding a batch row, or the old copy of a
-        batch key whose date moved, are read and rewritten.  Old copies are
+        arrived later (tables with an arrival column); a batch row without an
+        arrival time always replaces it and takes over its time.  Within the batch
+        the last arrival wins.  Only partitions holding a batch row, or the old copy
+        of a batch key whose date moved, are read and rewritten.  Old copies are
         looked for in the batch's days +/- ``move_window_days`` (None: every day
-        of the batch's symbols).  Partitions emptied by a moved row are deleted
-        when the store is owned, and otherwise returned as ``stale``.  Merging
+        of the batch's symbols).  A partition emptied by a moved row is overwritten
+        with one empty row, which reads leave out, so no folder is deleted.  Merging
         the same batch twice changes nothing.
         """
         b = _with_arrival(batch, spec).select(*spec.stored)
@@ -238,15 +239,21 @@ class MarketStore:
         b = b.withColumn("date", F.to_date("timestamp")).checkpoint(eager=True)
         batch_parts = {(r.symbol, r.date) for r in b.select("symbol", "date").distinct().collect()}
         if not batch_parts:
-            return {"touched": [], "stale": []}
+            return {"touched": []}
         if move_window_days is None:
             search = self.read(spec, symbols=sorted({s for s, _ in batch_parts}))
         else:
             window = {(s, d + dt.timedelta(days=k)) for s, d in batch_parts
                       for k in range(-move_window_days, move_window_days + 1)}
             search = self.read(spec, partitions=window)
-        old = search.join(b.select(*spec.key), list(spec.key), "left_semi")
-        touched_rows = batch_parts | {(r.symbol, r.date) for r in old.select("symbol", "date").distinct().collect()}
+        old = (search.join(b.select(*spec.key), list(spec.key), "left_semi")
+               .select(*spec.key, F.col("date").alias("_date"), *([F.col(spec.arrival).alias("_arrived")] if spec.arrival else []))
+               .checkpoint(eager=True))
+        if spec.arrival:
+            known = old.groupBy(*spec.key).agg(F.max("_arrived").alias("_arrived"))
+            b = (b.join(known, list(spec.key), "left")
+                 .withColumn(spec.arrival, F.coalesce(spec.arrival, "_arrived")).drop("_arrived"))
+        touched_rows = batch_parts | {(r.symbol, r.date) for r in old.select("symbol", F.col("_date").alias("date")).distinct().collect()}
         # One row per touched partition: a small table whose size is known here.
         touched = self.spark.createDataFrame(sorted(touched_rows), "symbol string, date date")
         if len(touched_rows) <= BROADCAST_PARTITIONS:
@@ -256,23 +263,13 @@ class MarketStore:
         new_rows = (keep_last(both, list(spec.key), [*rank, F.col("_src")])
                     .drop("_src").checkpoint(eager=True))
         held = {(r.symbol, r.date) for r in new_rows.select("symbol", "date").distinct().collect()}
-        self._write_partitioned(new_rows, spec)
-        stale = sorted(touched_rows - held)
-        removed = [self._partition_path(spec, s, d) for s, d in stale]
-        if self.owned:
-            for p in removed:
-                self._delete(p)
-        return {"touched": sorted(touched_rows), "stale": [] if self.owned else removed}
+        emptied = self.spark.createDataFrame(sorted(touched_rows - held), "symbol string, date date")
+        self._write_partitioned(new_rows.unionByName(emptied, allowMissingColumns=True), spec)
+        return {"touched": sorted(touched_rows)}
 
     def _partition_path(self, spec: TableSpec, symbol: str, date) -> str:
         return f"{self.path(spec.name)}/symbol={_escape(symbol)}/date={date}"
 
-    def delete_owned(self, path: str) -> None:
-        """Delete a folder of this store (only in a store created in this run)."""
-        if not path.startswith(self.root + "/"):
-            raise ValueError("path outside the store")
-        self._delete(path)
-
     def _delete(self, path: str) -> None:
         if not self.owned:
             raise PermissionError("only a store created in this run deletes its folders")

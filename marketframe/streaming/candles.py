@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.candles import ohlcv
 from marketframe.plans.ingest import landed_trades, latest_landed
-from marketframe.plans.store import TRADES, MarketStore, escape_partition
-from marketframe.streaming.common import start
+from marketframe.plans.store import TRADES, MarketStore
+from marketframe.streaming.common import replace_days, start
 
 
 class CandleStream:
@@ -35,20 +35,10 @@ class CandleStream:
         touched = self.store.merge(batch, TRADES)["touched"]
         trades = self.store.trades(partitions=touched)
         candles = ohlcv(trades.drop("date"), self.timeframe).withColumn("date", F.to_date("timestamp"))
-        (candles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("symbol", "date").parquet(self.table))
-        self._clear_emptied(touched, candles)
-
-    def _clear_emptied(self, touched, candles: DataFrame) -> None:
-        """Remove candle days whose trades all moved to other days (owned stores only)."""
-        if not self.store.owned:
-            return
-        held = {(r.symbol, r.date) for r in candles.select("symbol", "date").distinct().collect()}
-        for sym, day in sorted(set(touched) - held):
-            self.store.delete_owned(f"{self.table}/symbol={escape_partition(sym)}/date={day}")
+        replace_days(candles, touched, self.table)
 
     def candles(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.table).select(
+        return self.store.spark.read.parquet(self.table).where("timestamp is not null").select(
             "symbol", "timestamp", "open", "high", "low", "close", "volume")
 
     def start(self, landing: DataFrame, checkpoint: str, trigger_seconds: float = 60.0,

@@ -23,6 +23,16 @@ def landing_stream(spark: SparkSession, folder: str, file_pattern: str | None =
     return reader.parquet(folder)
 
 
+def replace_days(rows: DataFrame, touched: list[tuple], path: str) -> None:
+    """Overwrite the touched (symbol, date) partitions of a derived table.
+
+    A touched day without rows gets one row of nulls, which readers leave out.
+    """
+    days = rows.sparkSession.createDataFrame(touched, "symbol string, date date")
+    (days.join(rows, ["symbol", "date"], "left").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("symbol", "date").parquet(path))
+
+
 def start(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, name: str,
           trigger_seconds: float | None = 60.0, available_now: bool = False,
           output_mode: str = "append") -> StreamingQuery:

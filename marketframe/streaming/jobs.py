@@ -20,7 +20,7 @@ from marketframe.sources import tables
 from marketframe.streaming.books import BookStream
 from marketframe.streaming.candles import CandleStream
 from marketframe.streaming.common import landing_stream, run
-from marketframe.streaming.latest import start_latest_price
+from marketframe.streaming.latest import LatestPriceStream
 from marketframe.streaming.trades import TradeStream
 
 RETENTION_DAYS = 30
@@ -82,9 +82,9 @@ def stream_books(spark: SparkSession, root: str) -> DataFrame:
 def stream_latest_price(spark: SparkSession, root: str) -> DataFrame:
     """Live last price per symbol and distinct trades seen, from the landed trade stream."""
     prepare(spark)
-    out = fresh_dir(spark, "latest-price")
-    run(start_latest_price(_landing(spark, root, "trade_pages"), f"{out}/table", f"{out}/ck", available_now=True))
-    return spark.read.parquet(f"{out}/table").select("symbol", "agg_trade_id", "timestamp", "price", "trade_count")
+    job = LatestPriceStream(new_store(spark, "latest-price"))
+    run(job.start(_landing(spark, root, "trade_pages"), fresh_dir(spark, "ck-latest-price"), available_now=True))
+    return job.prices()
 
 
 def stream_candles(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live last trade price per symbol, as a stateful streaming aggregation."""
+"""Live last trade price per symbol, corrections and late trades included."""
 
 from __future__ import annotations
 
@@ -7,34 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.functions.trades import order_key
-from marketframe.plans.ingest import landed_trades
+from marketframe.plans.ingest import landed_trades, latest_landed
+from marketframe.plans.store import TRADES, MarketStore
+from marketframe.streaming.common import replace_days, start
 
+_LAST = ("agg_trade_id", "timestamp", "price")
 
-def latest_price_updates(landing: DataFrame) -> DataFrame:
-    """Streaming per-symbol state: the last valid trade in (timestamp, agg_trade_id) order
-    and the number of distinct trade ids seen.
 
-    Copies of a trade are dropped by key first (the de-duplication state holds
-    the keys seen), then one aggregate state row is kept per symbol.  In update
-    mode each batch emits the symbols it changed.
+def _last_trade() -> list:
+    key = order_key(F.col("timestamp"), F.col("agg_trade_id"))
+    return [F.max_by(c, key).alias(c) for c in _LAST]
+
+
+class LatestPriceStream:
+    """Landed trades -> a trade store -> each day's last trade and trade count.
+
+    Each batch merges its trades by key, the latest received copy winning, and
+    sums up again only the (symbol, day) partitions it touched.  The merged trades
+    serve as the state, so the stream itself holds none, and a replayed batch
+    changes nothing.
     """
-    valid, _ = landed_trades(landing)
-    unique = (valid.dropDuplicates(["symbol", "agg_trade_id"])
-              .withColumn("_key", order_key(F.col("timestamp"), F.col("agg_trade_id"))))
-    return (unique.groupBy("symbol")
-            .agg(*[F.max_by(c, "_key").alias(c) for c in ("agg_trade_id", "timestamp", "price")],
-                 F.count(F.lit(1)).alias("trade_count")))
-
-
-def start_latest_price(landing: DataFrame, table_path: str, checkpoint: str, trigger_seconds: float = 60.0,
-                       available_now: bool = False) -> StreamingQuery:
-    """Maintain a table with one row per symbol; each batch overwrites the changed symbols."""
-    def step(updates: DataFrame, epoch: int) -> None:
-        (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("symbol").parquet(table_path))
-
-    writer = (latest_price_updates(landing).writeStream.queryName("latest_price").outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(step))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+
+    def __init__(self, store: MarketStore):
+        self.store = store
+        self.table = store.path("last_trades")
+
+    def step(self, pages: DataFrame, epoch: int) -> None:
+        valid, _ = landed_trades(pages)
+        batch = latest_landed(valid).checkpoint(eager=True)
+        if batch.isEmpty():
+            return
+        touched = self.store.merge(batch, TRADES)["touched"]
+        days = (self.store.trades(partitions=touched).groupBy("symbol", "date")
+                .agg(*_last_trade(), F.count(F.lit(1)).alias("trade_count")))
+        replace_days(days, touched, self.table)
+
+    def prices(self) -> DataFrame:
+        """One row per symbol: its last trade and the number of distinct trades."""
+        return (self.store.spark.read.parquet(self.table).where("timestamp is not null")
+                .groupBy("symbol").agg(*_last_trade(), F.sum("trade_count").alias("trade_count")))
+
+    def start(self, landing: DataFrame, checkpoint: str, trigger_seconds: float = 60.0,
+              available_now: bool = False) -> StreamingQuery:
+        return start(landing, self.step, checkpoint, "latest_price", trigger_seconds, available_now)

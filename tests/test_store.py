@@ -13,7 +13,7 @@ from marketframe.operators.ordering import number_rows, with_previous
 from marketframe.plans.common import stored_trades
 from marketframe.plans.ingest import load_trades, new_store
 from marketframe.plans.maintenance import json_envelopes, read_envelopes, retention_plan
-from marketframe.plans.store import TRADES
+from marketframe.plans.store import TRADES, MarketStore
 from marketframe.sources import legacy
 
 
@@ -28,6 +28,30 @@ def test_retention_boundary_day_expires(spark):
                    "BTCUSDT_20290231.parquet": False, "BTCUSDT.parquet": False}
 
 
+def _trade(price, day):
+    return ("AAAUSDX", 7, dt.datetime(2029, 6, day), price, 1.0, 1, 1, True, True)
+
+
+def test_merge_moves_a_trade_out_of_its_day_in_a_reopened_store(spark):
+    store = new_store(spark, "moves")
+    store.merge(spark.createDataFrame([_trade(7.0, 10)], schemas.TRADES), TRADES)
+    again = MarketStore(spark, store.root)
+    again.merge(spark.createDataFrame([_trade(8.0, 13)], schemas.TRADES), TRADES)
+    assert [(r.price, r.date) for r in again.trades().collect()] == [(8.0, dt.date(2029, 6, 13))]
+    again.merge(spark.createDataFrame([_trade(9.0, 10)], schemas.TRADES), TRADES)     # back into the emptied day
+    assert [(r.price, r.date) for r in again.trades().collect()] == [(9.0, dt.date(2029, 6, 10))]
+
+
+def test_a_correction_without_arrival_time_wins_and_keeps_the_stored_time(spark):
+    store, arrived = new_store(spark, "corrections"), dt.datetime(2029, 6, 11)
+    received = lambda price, at: spark.createDataFrame([_trade(price, 10)], schemas.TRADES).withColumn("received_at", F.lit(at))
+    store.merge(received(7.0, arrived), TRADES)
+    store.merge(spark.createDataFrame([_trade(99.0, 10)], schemas.TRADES), TRADES)
+    assert [(r.price, r.received_at) for r in store.trades().collect()] == [(99.0, arrived)]
+    store.merge(received(5.0, arrived - dt.timedelta(hours=1)), TRADES)                # an older copy lands late
+    assert [r.price for r in store.trades().collect()] == [99.0]
+
+
 def test_file_selection(spark):
     names = ["BTCUSDT.parquet", "BTCUSDT_hot.parquet", "BTCUSDT_20290601.parquet", "merge_tmp.parquet",
              "btcusdt.parquet", "BTCUSDT_2029061.parquet", "BTCUSDT_20291341.parquet"]

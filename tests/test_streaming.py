@@ -1,5 +1,7 @@
 """Streams equal the batch jobs across several micro-batches, a restart and late copies."""
 
+import json
+import datetime as dt
 import os
 import tempfile
 
@@ -9,11 +11,11 @@ from pyspark.sql import functions as F
 from marketframe import schemas
 from marketframe.plans.common import stored_trades
 from marketframe.plans.ingest import landed_trades, latest_landed, load_books, load_trades, merge_trades, new_store
-from marketframe.plans.store import TRADES
+from marketframe.plans.store import TRADES, MarketStore
 from marketframe.sources import tables
 from marketframe.streaming.books import BookStream
 from marketframe.streaming.common import landing_stream, run
-from marketframe.streaming.latest import start_latest_price
+from marketframe.streaming.latest import LatestPriceStream
 from marketframe.streaming.trades import TradeStream
 
 
@@ -74,16 +76,33 @@ def test_latest_price_stream(spark, small_dir, folders):
     pages = tables.read_trade_pages(spark, small_dir)
     for p in split_landing(spark, pages, 3, staged):
         move(p, live)
-    out = tempfile.mkdtemp(prefix="latest-")
-    run(start_latest_price(landing_stream(spark, live, max_files_per_trigger=1), out + "/t", out + "/ck",
-                           available_now=True))
-    got = {r.symbol: (r.agg_trade_id, r.trade_count) for r in spark.read.parquet(out + "/t").collect()}
+    job = LatestPriceStream(new_store(spark, "latest"))
+    run(job.start(landing_stream(spark, live, max_files_per_trigger=1), tempfile.mkdtemp(prefix="latest-"), available_now=True))
+    got = {r.symbol: (r.agg_trade_id, r.trade_count) for r in job.prices().collect()}
     valid, _ = landed_trades(pages)
     uniq = latest_landed(valid)
     want = {r.symbol: r.n for r in uniq.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert {k: v[1] for k, v in got.items()} == want
 
 
+def _page(minute, trade_id, price, day):
+    """A landed page with one trade, made up for the test."""
+    at = int(dt.datetime(2029, 6, day, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    return ("AAAUSDX", dt.datetime(2029, 6, 16, 0, minute), json.dumps(
+        [{"a": trade_id, "p": price, "q": "1", "f": 1, "l": 1, "T": at, "m": True, "M": True}]))
+
+
+def test_latest_price_follows_corrections_after_a_restart(spark):
+    store = new_store(spark, "latest-corrected")
+    first = spark.createDataFrame([_page(0, 1, "9", 10), _page(1, 2, "10", 14)], schemas.LANDING)
+    LatestPriceStream(store).step(first, 0)
+    job = LatestPriceStream(MarketStore(spark, store.root))         # a later run owns no folder
+    job.step(spark.createDataFrame([_page(2, 2, "11", 14)], schemas.LANDING), 1)
+    assert [(r.agg_trade_id, r.price, r.trade_count) for r in job.prices().collect()] == [(2, 11.0, 2)]
+    job.step(spark.createDataFrame([_page(3, 2, "12", 9)], schemas.LANDING), 2)     # moved before trade 1
+    assert [(r.agg_trade_id, r.price, r.trade_count) for r in job.prices().collect()] == [(1, 9.0, 2)]
+
+
 def test_book_stream_equals_batch(spark, small_dir, folders):
     staged, live = folders
     from marketframe.plans.ingest import landed_books, merge_books
