@@ -22,33 +22,55 @@ def _general(word: Column) -> Column:
     return F.when(word.rlike("[0-9]"), F.lit(_FIELD)).otherwise(word)
 
 
+def _words(line: Column | str) -> Column:
+    return F.split(F.trim(line), " ")
+
+
+def _once(**also: Column) -> list[Column]:
+    """Documents of rows that share a ``group`` count once; rows without one have documents of their own."""
+    return [F.when(F.col("group").isNull(), F.sum("n")).otherwise(F.max("n")).alias("n"), *[c.alias(k) for k, c in also.items()]]
+
+
 def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortest: int = 3, fixed: float = 0.6) -> DataFrame:
     """Distinct lines (``line``, ``template``) whose template occurs in ``documents`` or more documents.
 
     Lines have ``shortest`` words or more; at least a share of ``fixed`` words of a template
-    is not variable.  A document with several lines of one template counts once for each
-    different line.
+    is not variable.  A document counts once for a template, however many lines of it it has.
     """
+    need = F.lit(documents)
     lines = (docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-             .withColumn("words", F.split(F.trim("line"), " ")).where(F.size("words") >= shortest)
-             .withColumn("leaf", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _general))))
+             .withColumn("words", _words("line")).where(F.size("words") >= shortest)
+             .select("doc_id", "line", need.alias("need"),
+                     F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _general)).alias("leaf")))
     # Small rows first: only leaves that several documents share go on with their text.
-    leaves = (lines.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= documents).select("leaf"))
-    shared = stored(lines.select("leaf", "line", "doc_id").join(leaves, "leaf", "left_semi").distinct()
-                    .groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n")), "shared-lines")
-    places = shared.select("leaf", "line", "n", F.posexplode(F.split(F.trim("line"), " ")).alias("at", "word"))
-    places = places.withColumn("word", _general(F.col("word")))
-    common = (places.groupBy("leaf", "at", "word").agg(F.sum("n").alias("_n"))
-              .where((F.col("_n") >= documents) & (F.col("word") != _FIELD)).drop("_n"))
-    known = (places.join(common, ["leaf", "at", "word"]).groupBy("leaf", "line", "n")
-             .agg(F.map_from_entries(F.collect_list(F.struct("at", "word"))).alias("fixed")))
-    words = F.size(F.split(F.trim("line"), " "))
-    named = (known.where(F.size("fixed") >= F.ceil(words * fixed)).withColumn(
-        "template", F.array_join(F.transform(F.sequence(F.lit(0), words - 1),
-                                             lambda i: F.coalesce(F.try_element_at("fixed", i), F.lit(_FIELD))), " ")))
-    often = (named.groupBy("template").agg(F.sum("n").alias("_n")).where(F.col("_n") >= documents).select("template"))
-    return named.join(often, "template", "left_semi").select("line", "template")
+    key = F.xxhash64("line")
+    leaves = (lines.groupBy("leaf", "need", "doc_id").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+              .groupBy("leaf", "need").agg(F.count(F.lit(1)).alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+              .where(F.col("n") >= F.col("need")).select("leaf", (F.col("low") != F.col("high")).alias("varied")))
+    # Documents with the same lines in a leaf become one row, which keeps their number.
+    shared = stored(lines.join(leaves, "leaf").groupBy("leaf", "need", "varied", "doc_id")
+                    .agg(F.array_sort(F.collect_set("line")).alias("lines"))
+                    .groupBy("leaf", "need", "varied", "lines").agg(F.count(F.lit(1)).alias("n")), "shared-lines")
+    each = shared.select("leaf", "need", "varied", "n", F.when(F.size("lines") > 1, F.xxhash64("leaf", "lines")).alias("group"),
+                         F.explode("lines").alias("line")).withColumn("key", key)
+    mark = F.xxhash64("leaf", "at", _general(F.col("word")))
+    common = (each.where("varied").select("leaf", "need", "n", "group", F.posexplode(_words("line")).alias("at", "word"))
+              .where(~F.col("word").rlike("[0-9]")).select("need", "n", "group", mark.alias("mark"))
+              .groupBy("mark", "need", "group").agg(*_once()).groupBy("mark", "need").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= F.col("need")).select("mark", F.lit(True).alias("known")))
+    word = F.struct("at", F.when(F.col("known"), F.col("word")).otherwise(_FIELD).alias("word"))
+    templates = (each.where("varied").select("leaf", "line", "key").distinct()
+                 .select("leaf", "key", F.posexplode(_words("line")).alias("at", "word")).withColumn("mark", mark)
+                 .join(common, "mark", "left").groupBy("key")
+                 .agg(F.array_sort(F.collect_list(word)).alias("words"), F.count("known").alias("known"))
+                 .where(F.col("known") >= F.ceil(F.size("words") * fixed))
+                 .select("key", F.array_join(F.col("words.word"), " ").alias("template")))
+    # A line that fits no template stands for itself.
+    named = stored(each.join(templates, "key", "left").select(
+        "line", "need", "n", "group", F.coalesce("template", F.array_join(_words("line"), " ")).alias("template")), "line-templates")
+    often = (named.groupBy("template", "need", "group").agg(*_once()).groupBy("template", "need").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= F.col("need")).select("template"))
+    return named.select("line", "template").distinct().join(often, "template").select("line", "template")
 
 
 def without_recurring_lines(docs: DataFrame, columns: Sequence[str] = ("doc_id",), **options: float) -> DataFrame:

@@ -197,3 +197,15 @@ def test_recurring_templates_leave_the_texts(spark):
     looser = {r.doc_id: r.text for r in without_recurring_lines(
         spark.createDataFrame([(i, t.split("\n", 1)[1]) for i, t in rows[:8]], "doc_id long, text string")).collect()}
     assert set(looser.values()) == {""}
+
+
+def test_a_document_counts_once_for_a_template(spark):
+    # Made-up log lines: one document has many of a template, others share the first words only.
+    log = "\n".join(f"the job ran {w} without any error" for w in ["north", "south", "east", "west", "up", "down"])
+    rows = [(0, log)] + [(i, f"the job ran {a} {b} {c} {d}") for i, (a, b, c, d) in enumerate(
+        [("in", "a", "hurry", "today"), ("on", "time", "for", "once"), ("by", "night", "as", "planned"), ("at", "noon", "or", "later")], 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert without_recurring_lines(docs).agg(F.sum("n_dropped")).first()[0] == 0
+    more = spark.createDataFrame([(i, f"the job ran {w} without any error") for i, w in enumerate("abcd", 10)], docs.schema)
+    assert {r.doc_id: r.n_dropped for r in without_recurring_lines(docs.union(more)).collect() if r.n_dropped} == {
+        0: 6, 10: 1, 11: 1, 12: 1, 13: 1}
