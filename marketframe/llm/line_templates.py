@@ -23,7 +23,10 @@ def _general(word: Column) -> Column:
 
 
 def _words(line: Column | str) -> Column:
-    return F.split(F.trim(line), " ")
+    """Words between any white space.  Splitting at one plain character is the fastest, so other space is replaced where it occurs."""
+    line = F.col(line) if isinstance(line, str) else line
+    odd = F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r")) | F.contains(line, F.lit("\v")) | F.contains(line, F.lit("\f"))
+    return F.array_remove(F.split(F.when(odd, F.regexp_replace(line, r"\s", " ")).otherwise(line), " "), "")
 
 
 def _once(**also: Column) -> list[Column]:
@@ -31,11 +34,12 @@ def _once(**also: Column) -> list[Column]:
     return [F.when(F.col("group").isNull(), F.sum("n")).otherwise(F.max("n")).alias("n"), *[c.alias(k) for k, c in also.items()]]
 
 
-def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortest: int = 3, fixed: float = 0.6) -> DataFrame:
+def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortest: int = 1, fixed: float = 0.6) -> DataFrame:
     """Distinct lines (``line``, ``template``) whose template occurs in ``documents`` or more documents.
 
-    Lines have ``shortest`` words or more; at least a share of ``fixed`` words of a template
-    is not variable.  A document counts once for a template, however many lines of it it has.
+    Lines have ``shortest`` words or more, so blank ones stay; at least a share of ``fixed``
+    words of a template is not variable, and a line that fits none recurs if it is repeated
+    as it is.  A document counts once for a template, however many lines of it it has.
     """
     need = F.lit(documents)
     lines = (docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))

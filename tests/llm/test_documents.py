@@ -209,3 +209,9 @@ def test_a_document_counts_once_for_a_template(spark):
     more = spark.createDataFrame([(i, f"the job ran {w} without any error") for i, w in enumerate("abcd", 10)], docs.schema)
     assert {r.doc_id: r.n_dropped for r in without_recurring_lines(docs.union(more)).collect() if r.n_dropped} == {
         0: 6, 10: 1, 11: 1, 12: 1, 13: 1}
+
+
+def test_short_and_tabbed_lines_recur(spark):
+    rows = [(i, f"own{chr(97 + i)}\n\nContents\n2024\n版权所有。\nname\tunit {i}\tprice\ttotal  sum") for i in range(5)]
+    got = without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"own{chr(97 + i)}\n" for i in range(5)}
