@@ -3,7 +3,8 @@
 A tree of fixed depth parses lines: by number of words, then by their leading words, with
 numbers as a wildcard.  In a leaf, a word that enough documents have at a position is
 fixed, any other is a variable field.  Lines whose template recurs across documents are
-boilerplate and leave the texts.
+boilerplate and leave the texts.  Long passages recur from two documents on; while few
+documents have one, the first keeps it, so that copies of a document do not all lose it.
 """
 
 from __future__ import annotations
@@ -34,14 +35,17 @@ def _once(**also: Column) -> list[Column]:
     return [F.when(F.col("group").isNull(), F.sum("n")).otherwise(F.max("n")).alias("n"), *[c.alias(k) for k, c in also.items()]]
 
 
-def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortest: int = 1, fixed: float = 0.6) -> DataFrame:
-    """Distinct lines (``line``, ``template``) whose template occurs in ``documents`` or more documents.
+def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortest: int = 1, fixed: float = 0.6,
+                    long: int = 50) -> DataFrame:
+    """Distinct lines (``line``, ``template``, ``kept_in``) whose template occurs in ``documents`` or more documents.
 
+    For lines of ``long`` words or more, two documents are enough; if fewer than ``documents``
+    have the template, ``kept_in`` is the smallest ``doc_id`` among them, otherwise null.
     Lines have ``shortest`` words or more, so blank ones stay; at least a share of ``fixed``
     words of a template is not variable, and a line that fits none recurs if it is repeated
     as it is.  A document counts once for a template, however many lines of it it has.
     """
-    need = F.lit(documents)
+    need = F.when(F.size("words") >= long, min(2, documents)).otherwise(documents)
     lines = (docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
              .withColumn("words", _words("line")).where(F.size("words") >= shortest)
              .select("doc_id", "line", need.alias("need"),
@@ -54,8 +58,9 @@ def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortes
     # Documents with the same lines in a leaf become one row, which keeps their number.
     shared = stored(lines.join(leaves, "leaf").groupBy("leaf", "need", "varied", "doc_id")
                     .agg(F.array_sort(F.collect_set("line")).alias("lines"))
-                    .groupBy("leaf", "need", "varied", "lines").agg(F.count(F.lit(1)).alias("n")), "shared-lines")
-    each = shared.select("leaf", "need", "varied", "n", F.when(F.size("lines") > 1, F.xxhash64("leaf", "lines")).alias("group"),
+                    .groupBy("leaf", "need", "varied", "lines").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")),
+                    "shared-lines")
+    each = shared.select("leaf", "need", "varied", "n", "first", F.when(F.size("lines") > 1, F.xxhash64("leaf", "lines")).alias("group"),
                          F.explode("lines").alias("line")).withColumn("key", key)
     mark = F.xxhash64("leaf", "at", _general(F.col("word")))
     common = (each.where("varied").select("leaf", "need", "n", "group", F.posexplode(_words("line")).alias("at", "word"))
@@ -71,10 +76,11 @@ def recurring_lines(docs: DataFrame, documents: int = 5, depth: int = 3, shortes
                  .select("key", F.array_join(F.col("words.word"), " ").alias("template")))
     # A line that fits no template stands for itself.
     named = stored(each.join(templates, "key", "left").select(
-        "line", "need", "n", "group", F.coalesce("template", F.array_join(_words("line"), " ")).alias("template")), "line-templates")
-    often = (named.groupBy("template", "need", "group").agg(*_once()).groupBy("template", "need").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= F.col("need")).select("template"))
-    return named.select("line", "template").distinct().join(often, "template").select("line", "template")
+        "line", "need", "n", "first", "group", F.coalesce("template", F.array_join(_words("line"), " ")).alias("template")), "line-templates")
+    often = (named.groupBy("template", "need", "group").agg(*_once(first=F.min("first"))).groupBy("template", "need")
+             .agg(F.sum("n").alias("n"), F.min("first").alias("first")).where(F.col("n") >= F.col("need"))
+             .select("template", F.when(F.col("n") < documents, F.col("first")).alias("kept_in")))
+    return named.select("line", "template").distinct().join(often, "template").select("line", "template", "kept_in")
 
 
 def without_recurring_lines(docs: DataFrame, columns: Sequence[str] = ("doc_id",), **options: float) -> DataFrame:
@@ -82,12 +88,14 @@ def without_recurring_lines(docs: DataFrame, columns: Sequence[str] = ("doc_id",
 
     Null texts become empty.  ``options`` are those of ``recurring_lines``.
     """
-    dropped = stored(recurring_lines(docs, **options).select(F.xxhash64("line").alias("_line")).distinct(), "dropped-lines")
+    dropped = stored(recurring_lines(docs, **options).select(F.xxhash64("line").alias("_line"), F.col("kept_in").alias("_in"))
+                     .distinct(), "dropped-lines")
     body = F.coalesce("text", F.lit(""))
     rows = docs.select(*columns, F.col("doc_id").alias("_id"), body.alias("_text"), F.xxhash64(body).alias("_key"))
     # Equal rows lose equal lines, so id and text identify what to drop.
     found = (rows.select("_id", "_key", F.explode(F.transform(F.split("_text", "\n"), lambda x: F.xxhash64(x))).alias("_line"))
-             .join(dropped, "_line").groupBy("_id", "_key").agg(F.collect_set("_line").alias("_drop")))
+             .join(dropped, "_line").where(F.col("_in").isNull() | ~F.col("_id").eqNullSafe(F.col("_in")))
+             .groupBy("_id", "_key").agg(F.collect_set("_line").alias("_drop")))
     lines = F.split("_text", "\n")
     kept = F.when(F.col("_drop").isNull(), lines).otherwise(
         F.filter(lines, lambda x: ~F.array_contains("_drop", F.xxhash64(x))))

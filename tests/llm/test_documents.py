@@ -215,3 +215,11 @@ def test_short_and_tabbed_lines_recur(spark):
     rows = [(i, f"own{chr(97 + i)}\n\nContents\n2024\n版权所有。\nname\tunit {i}\tprice\ttotal  sum") for i in range(5)]
     got = without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == {i: f"own{chr(97 + i)}\n" for i in range(5)}
+
+
+def test_long_passages_recur_from_two_documents_on(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "stuvwxyz")                   # 64 made-up words
+    rows = [(1, f"one\n{passage}"), (2, f"two\n{passage}"), (3, f"three\n{passage} 3"), (4, "four\nshort line here"), (5, "five\nshort line here"),
+            (6, f"six\n{passage} 6")]
+    got = {r.doc_id: r.text for r in without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {2: "two", 6: "six"}
