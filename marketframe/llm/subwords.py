@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 
 _M = np.uint64(0x9E3779B97F4A7C15 | 1)
-_LONGEST = 8
 
 
 class Pieces:
@@ -15,8 +14,9 @@ class Pieces:
     """
 
     def __init__(self, pieces: list[bytes]) -> None:
-        every = dict.fromkeys([p for p in pieces if 0 < len(p) <= _LONGEST and b" " not in p[1:]])
+        every = dict.fromkeys([p for p in pieces if p and b" " not in p[1:]])
         self.names = list(every | dict.fromkeys(bytes([b]) for b in range(256)))
+        self.longest = max(map(len, self.names))
         self.values = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
         keys = np.zeros(len(self.names), np.uint64)
         for k, name in enumerate(self.names):
@@ -64,14 +64,16 @@ class Pieces:
             if not len(group):
                 continue
             size = int(lengths[group[0]])
-            for at in range(0, len(group), max(1, 2_000_000 // (size * _LONGEST))):
-                some = group[at:at + max(1, 2_000_000 // (size * _LONGEST))]
+            longest = min(size, self.longest)
+            step = max(1, 2_000_000 // (size * longest))
+            for at in range(0, len(group), step):
+                some = group[at:at + step]
                 text = np.full((size, len(some)), 0x20, np.uint8)
                 text[1:] = data[starts[some] + np.arange(size - 1)[:, None]]
                 value = self.values[text]
-                found = np.full((size + 1, _LONGEST + 1, len(some)), -1, np.int32)   # [end, length]
+                found = np.full((size + 1, longest + 1, len(some)), -1, np.int32)   # [end, length]
                 key = np.zeros((size, len(some)), np.uint64)
-                for n in range(1, min(size, _LONGEST) + 1):
+                for n in range(1, longest + 1):
                     key = key[:size - n + 1] * _M + value[n - 1:]
                     found[n:, n] = self.find(key.ravel()).reshape(key.shape)
                 yield some, size, found
@@ -84,12 +86,11 @@ class Pieces:
             out[some] = self._forward(found, size, logs)[size]
         return out
 
-    @staticmethod
-    def _forward(found: np.ndarray, size: int, logs: np.ndarray) -> np.ndarray:
+    def _forward(self, found: np.ndarray, size: int, logs: np.ndarray) -> np.ndarray:
         ahead = np.full((size + 1, found.shape[2]), -np.inf)
         ahead[0] = 0
         for end in range(1, size + 1):
-            n = min(end, _LONGEST)
+            n = min(end, self.longest)
             paths = logs[found[end, 1:n + 1]] + ahead[end - n:end][::-1]
             top = paths.max(0)
             ahead[end] = top + np.log(np.exp(paths - top).sum(0))
@@ -105,7 +106,7 @@ class Pieces:
             behind = np.full((size + 1, len(some)), -np.inf)
             behind[size] = 0
             for start in range(size - 1, -1, -1):
-                n = min(size - start, _LONGEST)
+                n = min(size - start, self.longest)
                 at = np.arange(1, n + 1)
                 pieces = found[start + at, at]
                 paths = logs[pieces] + behind[start + 1:start + n + 1]

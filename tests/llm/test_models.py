@@ -120,6 +120,16 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(pieces.expected(data, starts, ends, np.ones(5), weights), [expected[n] for n in pieces.names])
 
 
+def test_long_pieces_are_in_the_lattice():
+    pieces = Pieces([b" international", "ность".encode()])
+    weights = np.full(len(pieces.names), 1e-6)
+    weights[:2] = 0.25
+    words = [b"international", "ность".encode()]
+    data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
+    found = np.exp(pieces.log_probabilities(data, np.append(0, ends[:-1]), ends, weights))
+    assert np.allclose(found, [0.25, 0.25e-6])
+
+
 def test_base_scores_equal_a_plain_count(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = {r.doc_id: r for r in document_probabilities(docs, F.col("doc_id") % 7 == 2, path).collect()}
