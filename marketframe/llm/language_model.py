@@ -103,23 +103,29 @@ def _words(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(row["letters"], np.uint8), np.concatenate(([0], ends[:-1])) if len(ends) else ends, ends
 
 
+def _corpus_counts(row: dict) -> np.ndarray:
+    return np.frombuffer(b"".join(x["totals"] for x in row["answers"]), np.int64)
+
+
 def _refined(blocks: DataFrame, pieces: Pieces, weights: np.ndarray) -> np.ndarray:
     """Weights from the expected piece counts of all training words; one row for each piece comes back.
 
-    A word counts once for each block, however common: the pieces are to explain words
-    that training has not met, and those resemble rare ones.
+    A word counts once overall, however common: the pieces are to explain words that
+    training has not met, and those resemble rare ones.  Each block has the share of a
+    word that it has of the word's occurrences, so the division into blocks does not matter.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(weights))
         for batch in batches:
             for row in batch.to_pylist():
                 letters, starts, ends = _words(row)
-                some = np.flatnonzero(np.frombuffer(row["counts"], np.uint32))
-                total += pieces.expected(letters, starts[some], ends[some], np.ones(len(some)), weights)
+                counts = np.frombuffer(row["counts"], np.uint32)
+                some = np.flatnonzero(counts)
+                total += pieces.expected(letters, starts[some], ends[some], counts[some] / _corpus_counts(row)[some], weights)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], names=["piece", "n"])
 
-    found = (blocks.select("letters", "lengths", "counts").mapInArrow(run, "piece int, n double")
+    found = (blocks.select("letters", "lengths", "counts", "answers").mapInArrow(run, "piece int, n double")
              .groupBy("piece").agg(F.sum(F.round("n", 6).cast("decimal(28,6)")).cast("double").alias("n")).toArrow())
     total = np.full(len(weights), 0.01)                      # pieces never seen keep a little
     total[found["piece"].to_numpy()] += found["n"].to_numpy()
@@ -152,8 +158,9 @@ def document_probabilities(docs: DataFrame, held_out: Column, vocabulary_path: s
     known_words, once = (x or 0 for x in totals.agg(F.sum("known"), F.sum("once")).first())
     learnt_docs, words = (x or 0 for x in blocks.agg(F.sum("learnt_docs"), F.sum("learnt_words")).first())
     n, distinct = words + learnt_docs, known_words + (learnt_docs > 0)
+    answers = totals.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("range", "totals"))).alias("answers"))
     for _ in range(rounds if words else 0):
-        weights = _refined(blocks, pieces, weights)
+        weights = _refined(blocks.select("block", "letters", "lengths", "counts").join(answers, "block"), pieces, weights)
 
     end_share = (learnt_docs + 1) / (n + 2)
     # The share of words met once in training estimates how often new ones come.
@@ -165,7 +172,7 @@ def document_probabilities(docs: DataFrame, held_out: Column, vocabulary_path: s
         for batch in batches:
             for row in batch.to_pylist():
                 letters, starts, ends = _words(row)
-                count = np.frombuffer(b"".join(x["totals"] for x in row["answers"]), np.int64)
+                count = _corpus_counts(row)
                 lattice = pieces.log_probabilities(letters, starts, ends, weights) + np.log((1 - seen) * (1 - end_share))
                 with np.errstate(divide="ignore"):
                     model = np.logaddexp(lattice, np.log(seen * count / max(n, 1))) / np.log(10)
@@ -179,7 +186,6 @@ def document_probabilities(docs: DataFrame, held_out: Column, vocabulary_path: s
                     "base_score": total(np.log10(count + 1)) + np.log10(learnt_docs + 1) - (tokens + 1) * spread,
                     "score": total(model) + end_score}, schema=_SCORES)
 
-    answers = totals.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("range", "totals"))).alias("answers"))
     return (blocks.select("block", "doc_ids", "held", "rows", "which", "letters", "lengths").join(answers, "block")
             .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                "base_score double, score double"))

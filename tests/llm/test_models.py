@@ -147,3 +147,13 @@ def test_base_scores_equal_a_plain_count(spark, docs):
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in own))
         assert math.isfinite(r.score) and r.score < 0
     assert document_probabilities(docs.limit(0), F.lit(False), path).count() == 0
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(7)
+    rows = [(i, "the common " + "".join(rng.choice("abcdefgh") for _ in range(7))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in document_probabilities(docs.repartition(n), F.col("doc_id") % 7 == 2, path).collect()}
+                 for n in (1, 12))
+    assert one == pytest.approx(many, rel=1e-5)
