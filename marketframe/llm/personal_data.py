@@ -34,17 +34,18 @@ _NEAR = 80
 def _placed(text: Column, values: Column, pattern: str) -> Column:
     """The matches ``values`` as (start, end, value, before), in code points, end exclusive.
 
-    ``before`` is the end of the text since the last match.  The texts between matches give the positions.
+    ``before`` is the end of the text before the match.  The texts between matches give the positions.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("near"), F.array().cast(
         "array<struct<start:int,end:int,value:string,before:string>>").alias("out"))
 
     def add(s: Column, x: Column) -> Column:
         begin = s["at"] + F.length(x["gap"])
         end = begin + F.length(x["value"])
-        return F.struct(end.alias("at"), F.array_append(
+        before = F.right(F.concat(s["near"], x["gap"]), F.lit(_NEAR))
+        return F.struct(end.alias("at"), F.right(F.concat(before, x["value"]), F.lit(_NEAR)).alias("near"), F.array_append(
             s["out"], F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"),
-                              F.right(x["gap"], F.lit(_NEAR)).alias("before"))).alias("out"))
+                              before.alias("before"))).alias("out"))
 
     # A last gap follows the last match; it pairs with null and is left out.
     pairs = F.filter(F.zip_with(F.split(text, pattern, -1), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value"))),
@@ -69,16 +70,24 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _context(before: Column, words: int) -> Column:
-    """The last ``words`` words of a text, in lower case without punctuation; null if there are fewer."""
-    found = F.regexp_extract_all(F.lower(before), F.lit(r"[^\s\p{Punct}]++"), F.lit(0))
-    return F.when(F.size(found) >= words, F.array_join(F.slice(found, -words, words), " "))
+def _contexts(before: Column, words: int) -> Column:
+    """What introduces a match, in lower case without punctuation: the last ``words`` words of the text before it,
+    and the last word alone if it starts the text or a line or follows an earlier value.
+
+    Earlier values, one or several in a row, count as the word 0.
+    """
+    text = F.regexp_replace(F.lower(before), r"(?:" + _CANDIDATE + r"\s*+)++", "0 ")
+    found = F.regexp_extract_all(text, F.lit(r"[^\s\p{Punct}]++"), F.lit(0))
+    whole = F.when(F.size(found) >= words, F.array_join(F.slice(found, -words, words), " "))
+    opened = F.concat(F.when(F.length(before) < _NEAR, "\n").otherwise(""), text)
+    label = F.regexp_extract(opened, r"(?:\n|(?<!\S)0 )[\s\p{Punct}]*+([^\s\p{Punct}]++)[\s\p{Punct}]*+$", 1)
+    return F.array_distinct(F.filter(F.array(whole, label), lambda x: x.isNotNull() & ~x.isin("", "0")))
 
 
 def _with_context(found: Column, kind: Column, words: int) -> Column:
     return F.transform(found, lambda x: F.struct(
         kind.alias("kind"), x["start"].alias("start"), x["end"].alias("end"), F.lower(x["value"]).alias("value"),
-        _context(x["before"], words).alias("context")))
+        _contexts(x["before"], words).alias("contexts")))
 
 
 def _learnt(graph: DataFrame, rounds: int, confidence: float, seeds: int) -> DataFrame:
@@ -103,7 +112,7 @@ def _learnt(graph: DataFrame, rounds: int, confidence: float, seeds: int) -> Dat
         scored = stored(contexts.join(extra, ["context", "kind"], "left").withColumn(
             "confidence", (F.col("seeds") + F.coalesce("extra", F.lit(0.0))) / F.col("values")).drop("extra"), "contexts")
     return (scored.where(F.col("confidence") >= confidence)
-            .groupBy("context").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind")))
+            .groupBy("context").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"), F.max("confidence").alias("confidence")))
 
 
 def personal_data(docs: DataFrame, columns: Sequence[str] = ("doc_id",), context_words: int = 2, rounds: int = 3,
@@ -132,12 +141,13 @@ def personal_data(docs: DataFrame, columns: Sequence[str] = ("doc_id",), context
     free = F.filter("_words", lambda w: ~F.exists("_base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     rows = stored(read.select(*columns, "_row", "_base", free.alias("_free")), "personal-data")
 
-    edges = (rows.select(F.explode(F.concat("_base", "_free")).alias("x")).where("x.context is not null")
-             .select("x.context", "x.value", "x.kind"))
+    edges = (rows.select(F.explode(F.concat("_base", "_free")).alias("x"))
+             .select(F.explode("x.contexts").alias("context"), "x.value", "x.kind"))
     learnt = _learnt(edges, rounds, confidence, seeds)
-    new = (rows.select("_row", F.explode("_free").alias("x")).where("x.context is not null")
-           .select("_row", F.col("x.context").alias("context"), F.col("x.start").alias("start"), F.col("x.end").alias("end"))
+    new = (rows.select("_row", F.explode("_free").alias("x"))
+           .select("_row", F.explode("x.contexts").alias("context"), F.col("x.start").alias("start"), F.col("x.end").alias("end"))
            .join(learnt, "context")
+           .groupBy("_row", "start", "end").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("found")))
     bare = F.transform("_base", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")

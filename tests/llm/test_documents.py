@@ -223,3 +223,11 @@ def test_long_passages_recur_from_two_documents_on(spark):
             (6, f"six\n{passage} 6")]
     got = {r.doc_id: r.text for r in without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == dict(rows) | {2: "two", 6: "six"}
+
+
+def test_labels_after_values_and_at_line_starts_are_contexts(spark):
+    # Made-up contact blocks.
+    rows = [(i, f"Fax: +49 30 12345{i:02}\nMail: user{i}@example.com") for i in range(8)]
+    rows += [(20, "Tel: 030-1 Fax: 030-2"), (21, "Mail: someone7"), (22, "by fax 12 pages")]
+    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("found") > 0).collect()
+    assert {r.doc_id: [tuple(x) for x in r.found] for r in found} == {20: [("phone", 16, 21)], 21: [("email", 6, 14)]}
