@@ -95,22 +95,29 @@ def _learnt(graph: DataFrame, rounds: int, confidence: float, seeds: int) -> Dat
 
     A value that a format matched scores 1 for its kind; any other scores the mean
     confidence of the contexts it follows; a context's confidence is the mean score
-    of its distinct values.  Hot contexts and values are summed before they are shuffled.
+    of its distinct values.  A context takes part once ``seeds`` of its values were matched
+    by a format or found after a confident context, so each round can admit further ones.
+    Hot contexts and values are summed before they are shuffled.
     """
-    edges = graph.groupBy("context", "value").agg(F.max("kind").alias("kind"))
-    kinds = edges.where("kind is not null").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-    sizes = edges.groupBy("context").agg(F.count(F.lit(1)).alias("values"))
-    contexts = stored(kinds.join(sizes, "context").where(F.col("seeds") >= seeds)
-                      .withColumn("confidence", F.col("seeds") / F.col("values")), "contexts")
-    unknown = stored(edges.where("kind is null").select("context", "value")
-                     .join(contexts.select("context").distinct(), "context", "left_semi"), "context-values")
-    scored = contexts
+    edges = stored(graph.groupBy("context", "value").agg(F.max("kind").alias("kind")), "context-values")
+    sizes = stored(edges.groupBy("context").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= seeds), "context-sizes")
+    matched = stored(edges.where("kind is not null").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("matched"))
+                     .join(sizes, "context", "left_semi"), "contexts")
+    unknown = stored(edges.where("kind is null").select("context", "value").join(sizes, "context", "left_semi"), "unknown-values")
+    none = matched.select("context", "kind", F.lit(0.0).alias("extra"), F.lit(0).cast("long").alias("found")).limit(0)
+
+    def score(extra: DataFrame) -> DataFrame:
+        total = F.coalesce("matched", F.lit(0))
+        return stored(matched.join(extra, ["context", "kind"], "full").join(sizes, "context").select(
+            "context", "kind", ((total + F.coalesce("extra", F.lit(0.0))) / F.col("values")).alias("confidence"),
+            (total + F.coalesce("found", F.lit(0))).alias("known")).where(F.col("known") >= seeds), "contexts")
+
+    scored = score(none)
     for _ in range(rounds):
-        values = (unknown.join(scored.select("context", "kind", "confidence"), "context")
-                  .groupBy("value", "kind").agg(F.avg("confidence").alias("score")))
-        extra = (unknown.join(values, "value").groupBy("context", "kind").agg(F.sum("score").alias("extra")))
-        scored = stored(contexts.join(extra, ["context", "kind"], "left").withColumn(
-            "confidence", (F.col("seeds") + F.coalesce("extra", F.lit(0.0))) / F.col("values")).drop("extra"), "contexts")
+        values = (unknown.join(scored, "context").groupBy("value", "kind")
+                  .agg(F.avg("confidence").alias("score"), F.max("confidence").alias("best")))
+        scored = score(unknown.join(values, "value").groupBy("context", "kind").agg(
+            F.sum("score").alias("extra"), F.count_if(F.col("best") >= confidence).alias("found")))
     return (scored.where(F.col("confidence") >= confidence)
             .groupBy("context").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"), F.max("confidence").alias("confidence")))
 
@@ -120,8 +127,9 @@ def personal_data(docs: DataFrame, columns: Sequence[str] = ("doc_id",), context
     """``columns`` of every row with ``base`` and ``found``, arrays of (kind, start, end) spans.
 
     ``base`` holds the matches of the four formats, ordered by kind and start; ``found``
-    holds further words after a learnt context: ``seeds`` or more distinct matches of one
-    kind follow it, with ``confidence`` or more among all its values.  Positions are code
+    holds further words after a learnt context: ``seeds`` or more distinct values of one
+    kind, matched or found after other learnt contexts, follow it, with ``confidence`` or
+    more among all its values.  Positions are code
     points, end exclusive.  Null and empty texts have no spans.
     """
     text = F.coalesce(F.col("text"), F.lit(""))

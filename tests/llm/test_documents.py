@@ -231,3 +231,12 @@ def test_labels_after_values_and_at_line_starts_are_contexts(spark):
     rows += [(20, "Tel: 030-1 Fax: 030-2"), (21, "Mail: someone7"), (22, "by fax 12 pages")]
     found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("found") > 0).collect()
     assert {r.doc_id: [tuple(x) for x in r.found] for r in found} == {20: [("phone", 16, 21)], 21: [("email", 6, 14)]}
+
+
+def test_found_identifiers_admit_further_contexts(spark):
+    # Made-up addresses and badges: no format matches what follows "staff id".
+    rows = [(i, f"note. my badge: user{i}@example.com thanks") for i in range(8)]
+    rows += [(10 + i, f"and my badge: zz-{i} thanks") for i in range(4)] + [(20 + i, f"the staff id zz-{i} is known") for i in range(4)]
+    rows += [(30, "the staff id qq-9 is new"), (31, "take bus number zz-1 or"), (32, "take bus number 12 or"), (33, "take bus number 13 or")]
+    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("found") > 0).collect()
+    assert {r.doc_id for r in found} == {10, 11, 12, 13, 20, 21, 22, 23, 30}
