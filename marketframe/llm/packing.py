@@ -3,7 +3,8 @@
 A piece belongs to class k if k such pieces, and no more, fit a sequence: its length is
 between capacity / (k + 1) and capacity / k.  Each worker fills every class's sequences
 with k pieces, without looking at other classes or workers.  A piece that would leave
-much of its share empty is cut to a whole share of the next class first.
+much of its share empty is cut to a whole share of the next class first.  The shortest
+pieces share a class, whose sequences take pieces until the next one does not fit.
 """
 
 from __future__ import annotations
@@ -45,13 +46,19 @@ class _Sequences:
     def __init__(self, capacity: int, first_id: int) -> None:
         self.capacity, self.next_id = capacity, first_id
         self.open: dict[int, list[tuple]] = {}
+        self.short = 0                                       # tokens of the last class's open sequence
         self.rows: list[tuple] = []
 
     def put(self, piece: tuple) -> None:
         k = min(self.capacity // piece[2], _CLASSES)
+        if k == _CLASSES:
+            if self.short + piece[2] > self.capacity:
+                self.close(self.open.pop(k))
+                self.short = 0
+            self.short += piece[2]
         waiting = self.open.setdefault(k, [])
         waiting.append(piece)
-        if len(waiting) == k:
+        if len(waiting) == k < _CLASSES:
             self.close(self.open.pop(k))
 
     def close(self, pieces: list[tuple]) -> None:
@@ -64,7 +71,7 @@ class _Sequences:
     def leave(self) -> None:
         """Return the pieces of unfilled sequences without a sequence."""
         self.rows += [(*piece, None, None) for pieces in self.open.values() for piece in pieces]
-        self.open = {}
+        self.open, self.short = {}, 0
 
     def finish(self) -> None:
         """Put the last pieces of all classes together, longest first, each where it fits."""
@@ -79,7 +86,7 @@ class _Sequences:
             room[at] -= piece[2]
         for pieces in bins:
             self.close(pieces)
-        self.open = {}
+        self.open, self.short = {}, 0
 
     def take(self) -> pa.RecordBatch:
         rows, self.rows = self.rows, []

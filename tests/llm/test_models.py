@@ -53,6 +53,13 @@ def test_sequences_give_back_all_tokens(docs):
     assert packed_sequences(docs.limit(0), path).count() == 0
 
 
+def test_short_texts_fill_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(0, 2000, 1, 3).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"))
+    sizes = [r.n for r in packed_sequences(docs, path).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    assert max(sizes) <= 2048 and len(sizes) == math.ceil(sum(sizes) / 2048)
+
+
 def test_cuts_cover_a_document():
     for n in range(1, 5000):
         assert sum(cuts(n, 2048)) == n and max(cuts(n, 2048)) <= 2048
