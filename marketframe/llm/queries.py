@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import (benchmark_overlap, exact_duplicates, language_model, line_templates, near_duplicates, packing,
-                             personal_data, quality, shards, web_archive)
+from marketframe.llm import (benchmark_overlap, exact_duplicates, language_model, licences, line_templates, near_duplicates, packing,
+                             personal_data, quality, shards, token_alignment, web_archive, whitening)
 from marketframe.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -102,3 +102,29 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     index = web_archive.write_index(web_archive.write_archive(pages))
     return web_archive.read_records(web_archive.find_captures(index, pages)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_alignment_measures(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in all documents."""
+    return token_alignment.aligned_tokens(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                          tokenizer_file("piece_bpe_32k.model"))[0]
+
+
+def licences_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents: where fixed phrases stand, and all licences they name."""
+    found = licences.licence_notices(read_table(spark, root, "documents"))
+    phrases = F.filter("matches", lambda m: m["exact"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(phrases, lambda m: m["start"])
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"),
+                        labels(F.col("matches")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings along their four leading components, at unit variance."""
+    return whitening.whitened_components(read_table(spark, root, "embeddings"))
