@@ -37,10 +37,7 @@ def flatten_levels(packed: DataFrame, n: int = schemas.N_LEVELS) -> DataFrame:
 
 def pad_levels(packed: DataFrame, n: int = schemas.N_LEVELS) -> DataFrame:
     """Pad (or cut) every level array to exactly n elements, nulls past the end."""
-    out = packed
-    for c in schemas.PACKED_LEVEL_COLUMNS:
-        out = out.withColumn(c, F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i, c=c: F.get(F.col(c), i)))
-    return out
+    return packed.withColumns({c: F.array(*[F.get(F.col(c), i) for i in range(n)]) for c in schemas.PACKED_LEVEL_COLUMNS})
 
 
 def level_columns(levels: int, include_cumulative: bool = False) -> list[str]:

@@ -125,7 +125,7 @@ def ingest_trade_batch(store: MarketStore, pages: DataFrame, hot_window: int = H
     the same rows.
     """
     valid, rejected = landed_trades(pages)
-    batch = latest_landed(valid)
+    batch = latest_landed(valid).checkpoint(eager=True)
     store.merge(batch, TRADES)
     store.quarantine(rejected, "trade_pages")
     if store.exists(f"hot/{TRADES.name}"):
@@ -193,14 +193,31 @@ def merge_books(stored: DataFrame, built: DataFrame) -> DataFrame:
         .select(*schemas.PACKED_BOOK_COLUMNS)
 
 
+def fold_hot_books(store: MarketStore, rows: DataFrame, window: int = HOT_WINDOW) -> None:
+    """Fold merged book rows into the hot table, without reading the stored history.
+
+    A book's key holds its time, so a new copy takes the old one's place and the newest ``window``
+    rows are among the hot and the new ones.  Only symbols that have no hot rows yet are taken
+    from the stored table.
+    """
+    symbols = {r.symbol for r in rows.select("symbol").distinct().collect()}
+    hot = store.hot(BOOKS).where(F.col("symbol").isin(sorted(symbols)))
+    known = {r.symbol for r in hot.select("symbol").distinct().collect()}
+    if symbols - known:
+        store.refresh_hot(BOOKS, window, symbols=sorted(symbols - known))
+    if known:
+        new = rows.where(F.col("symbol").isin(sorted(known))).select(*BOOKS.stored)
+        both = keep_last(hot.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1))), list(BOOKS.key), [F.col("_src")])
+        store.replace_hot(last_n(both.drop("_src"), ["symbol"], list(schemas.BOOK_ORDER), window).checkpoint(eager=True), BOOKS)
+
+
 def ingest_book_batch(store: MarketStore, landed: DataFrame, tick_config: DataFrame,
                       hot_window: int = HOT_WINDOW) -> IngestResult:
     rows, rejected = landed_books(landed, tick_config)
+    rows = rows.checkpoint(eager=True)
     store.merge(rows, BOOKS)
     store.quarantine(rejected, "depth_snapshots")
-    symbols = [r.symbol for r in rows.select("symbol").distinct().collect()]
-    if symbols:
-        store.refresh_hot(BOOKS, hot_window, symbols=symbols)
+    fold_hot_books(store, rows, hot_window)
     return IngestResult(store.books(), S.book_batch_summary(rows), rejected)
 
 

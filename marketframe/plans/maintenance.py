@@ -172,65 +172,9 @@ WHERE regexp_full_match(file_name, '[A-Z0-9]+\\.parquet')
 """
 
 
-def legacy_book_import_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The legacy order-book files to load, per store, with symbol, date and load order.
-
-    Files of one symbol load oldest first, whole-history files before daily
-    ones; ``read_legacy_books`` then loads the listed paths as one packed table.
-    """
-    prepare(spark)
-    listing = tables.read_store_files(spark, root).dropDuplicates(["store", "data_type", "file_name"])
-    books = legacy.importable(listing.where(F.col("data_type") == "orderbook"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("store", "symbol").orderBy(F.col("file_date").asc_nulls_first(), "file_name")
-    return books.select("store", "data_type", "file_name", "symbol", "file_date", "size_bytes",
-                        F.row_number().over(w).alias("load_order"))
-
-
 def expire_store(store, days_to_keep: int, as_of: dt.datetime | str) -> list[str]:
     """Apply retention to a store's trade and book day partitions; returns dropped folders."""
     as_of_ts = dt.datetime.fromisoformat(str(as_of))
     cutoff = (as_of_ts - dt.timedelta(days=days_to_keep))
     first_kept = cutoff.date() if cutoff.time() == dt.time(0) else cutoff.date() + dt.timedelta(days=1)
     return store.expire(TRADES, first_kept) + store.expire(BOOKS, first_kept)
-
-
-def import_legacy_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Load the trade files of legacy stores into one table with one row for each trade.
-
-    Listed ``SYMBOL.parquet`` and ``SYMBOL_YYYYMMDD.parquet`` files count; the name gives the
-    symbol.  Where copies of a trade differ, the row of the file written last wins, and
-    within a file the last row.
-    """
-    prepare(spark)
-    name = F.col("file_name")
-    day = F.regexp_extract(name, r"^[A-Z0-9]+_([0-9]{8})\.parquet$", 1)
-    valid = name.rlike(r"^[A-Z0-9]+\.parquet$") | ((day != "") & F.try_to_timestamp(day, F.lit("yyyyMMdd")).isNotNull())
-    files = (tables.read_store_files(spark, root).where((F.col("data_type") == "trades") & valid)
-             .groupBy("store", "file_name").agg(F.max("modified_at").alias("_written")))
-    rows = (tables.read_table(spark, root, "legacy_trades").drop("symbol").join(files, ["store", "file_name"])
-            .withColumn("symbol", F.regexp_extract(name, r"^([A-Z0-9]+)", 1))
-            .withColumn("timestamp", ftime.from_epoch_nanos(F.col("timestamp_ns"))))
-    newest = F.struct("_written", "row_index", "store", "file_name")
-    others = [c for c in schemas.TRADE_COLUMNS if c not in schemas.TRADE_KEY]
-    latest = (rows.groupBy(*schemas.TRADE_KEY).agg(F.max_by(F.struct(*others), newest).alias("_row"))
-              .select(*schemas.TRADE_KEY, "_row.*").select(*schemas.TRADE_COLUMNS))
-    path = f"{fresh_dir(spark, 'legacy-trades')}/trades"
-    latest.write.mode("overwrite").parquet(path)             # loading again replaces the table
-    return spark.read.schema(latest.schema).parquet(path)
-
-
-IMPORT_LEGACY_TRADES_SQL = r"""
-WITH files AS (
-  SELECT store, file_name, max(modified_at) AS written FROM store_files
-  WHERE data_type = 'trades' AND (regexp_full_match(file_name, '[A-Z0-9]+\.parquet')
-    OR (regexp_full_match(file_name, '[A-Z0-9]+_[0-9]{8}\.parquet')
-        AND try_strptime(regexp_extract(file_name, '_([0-9]{8})', 1), '%Y%m%d') IS NOT NULL))
-  GROUP BY 1, 2),
-r AS (SELECT l.* EXCLUDE (symbol), regexp_extract(file_name, '^([A-Z0-9]+)', 1) AS symbol, written
-      FROM legacy_trades l JOIN files USING (store, file_name))
-SELECT symbol, agg_trade_id, make_timestamptz(timestamp_ns // 1000) AS timestamp, price, quantity, first_trade_id,
-       last_trade_id, is_buyer_maker, is_best_match
-FROM r QUALIFY row_number() OVER (PARTITION BY symbol, agg_trade_id
-                                  ORDER BY written DESC, row_index DESC, store DESC, file_name DESC) = 1
-"""

@@ -8,6 +8,7 @@ Layout under a root folder (any Spark-readable URI):
 * ``hot/orderbook/symbol=S/``     newest N book rows per symbol
 * ``candles/timeframe=T/symbol=S/``
 * ``rejects/<kind>/``             quarantined input with reasons
+* ``_meta/days/trades/symbol=S/`` the range of ids that each stored day may hold
 
 Writes use dynamic partition overwrite, so an upsert rewrites only the
 (symbol, date) partitions a batch touches, and every write is idempotent:
@@ -33,9 +34,8 @@ HOT_WINDOW = 5000
 CODECS = ("snappy", "gzip", "zstd")
 # Largest list of touched partitions joined as a broadcast table.
 BROADCAST_PARTITIONS = 100_000
-# Days around a batch's days searched for older copies of its keys: all days,
-# as a correction may move a trade to any other.
-MOVE_WINDOW_DAYS = None
+# Width of the id blocks by which a batch is compared with the key ranges of stored days.
+ID_BLOCK = 100_000
 # Characters Spark escapes in partition folder names (as %XX), on any platform.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
 TRADE_SORT = ("symbol", "date", "timestamp", "agg_trade_id")
@@ -60,6 +60,11 @@ class TableSpec:
     def stored(self) -> tuple[str, ...]:
         return self.columns + ((self.arrival,) if self.arrival else ())
 
+    @property
+    def ranged(self) -> str | None:
+        """The key column by whose range days are searched; none if the key itself holds the time."""
+        return None if "timestamp" in self.key else self.key[-1]
+
 
 TRADES = TableSpec("trades", schemas.TRADE_KEY, TRADE_SORT, tuple(schemas.TRADE_COLUMNS), "received_at")
 BOOKS = TableSpec("orderbook", schemas.BOOK_KEY, BOOK_SORT, tuple(schemas.PACKED_BOOK_COLUMNS))
@@ -220,40 +225,101 @@ class MarketStore:
          .partitionBy("symbol", "date")
          .parquet(self.path(spec.name)))
 
-    def merge(self, batch: DataFrame, spec: TableSpec, move_window_days: int | None = MOVE_WINDOW_DAYS) -> dict:
+    # ------------------------------------------------------ key ranges of days
+    def _ranges_path(self, spec: TableSpec) -> str:
+        return self.path(f"_meta/days/{spec.name}")
+
+    def day_ranges(self, spec: TableSpec, symbols: list[str]) -> dict[tuple[str, dt.date], tuple[int, int]]:
+        """The lowest and highest key that each stored day of the given symbols may hold."""
+        path = self._ranges_path(spec)
+        if not path_exists(self.spark, path):
+            return {}
+        rows = (self.spark.read.schema("date date, low long, high long, symbol string").parquet(path)
+                .where(F.col("symbol").isin(symbols)).collect())               # a row for each day
+        return {(r.symbol, r.date): (r.low, r.high) for r in rows}
+
+    def _widen_ranges(self, spec: TableSpec, known: dict, held: dict) -> None:
+        """Let the noted ranges cover the keys that the days in ``held`` are about to hold.
+
+        Written before the days themselves: a range that is too wide costs a read, one that is too
+        narrow would miss an old copy.
+        """
+        wider = {day: (min(low, known.get(day, (low,))[0]), max(high, known.get(day, (0, high))[1])) for day, (low, high) in held.items()}
+        changed = {s for (s, d), r in wider.items() if known.get((s, d)) != r}
+        rows = [(d, *r, s) for (s, d), r in (known | wider).items() if s in changed]
+        if rows:
+            (self.spark.createDataFrame(rows, "date date, low long, high long, symbol string").repartition("symbol")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(self._ranges_path(spec)))
+
+    def _held(self, rows: DataFrame, spec: TableSpec) -> dict[tuple[str, dt.date], tuple[int, int]]:
+        key = spec.ranged or F.lit(0)
+        held = rows.groupBy("symbol", "date").agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+        return {(r.symbol, r.date): (r.low, r.high) for r in held}
+
+    def _stored_days(self, spec: TableSpec, symbols: list[str]) -> set[tuple[str, dt.date]]:
+        """Day folders of the given symbols, from the names alone."""
+        days = set()
+        for symbol in symbols:
+            pattern, files = hadoop_path(self.spark, f"{self.path(spec.name)}/symbol={_escape(symbol)}/date=*")
+            for status in files.globStatus(pattern) or []:
+                name = status.getPath().getName().removeprefix("date=")
+                days.add((symbol, dt.date.fromisoformat(name)))
+        return days
+
+    def _days_to_search(self, batch: DataFrame, spec: TableSpec, held: dict, known: dict) -> set[tuple[str, dt.date]]:
+        """Stored days that may hold a key of the batch: its own, those whose range covers a key, and those without a range."""
+        days = set(held)
+        if spec.ranged is None:
+            return days
+        symbols = sorted({s for s, _ in held})
+        if any(not _glob_safe(s) for s in symbols):                            # their folders cannot be named one by one
+            return days | {(r.symbol, r.date) for r in self.read(spec, symbols=symbols).select("symbol", "date").distinct().collect()}
+        days |= self._stored_days(spec, symbols) - set(known)
+        if known:
+            key = F.col(spec.ranged)
+            blocks = batch.groupBy("symbol", F.floor(key / ID_BLOCK)).agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+            ranges = self.spark.createDataFrame([(s, d, *r) for (s, d), r in known.items()], "symbol string, date date, low long, high long")
+            if len(known) <= BROADCAST_PARTITIONS:
+                ranges = F.broadcast(ranges)
+            covered = blocks.join(ranges, "symbol").where("_low <= high and _high >= low").select("symbol", "date").distinct()
+            days |= {(r.symbol, r.date) for r in covered.collect()}
+        return days
+
+    def merge(self, batch: DataFrame, spec: TableSpec) -> dict:
         """Upsert ``batch`` by key.
 
         A batch row replaces the stored row with its key unless the stored copy
         arrived later (tables with an arrival column); a batch row without an
         arrival time always replaces it and takes over its time.  Within the batch
-        the last arrival wins.  Only partitions holding a batch row, or the old copy
-        of a batch key whose date moved, are read and rewritten.  Old copies are
-        looked for in the batch's days +/- ``move_window_days`` (None: every day
-        of the batch's symbols).  A partition emptied by a moved row is overwritten
-        with one empty row, which reads leave out, so no folder is deleted.  Merging
-        the same batch twice changes nothing.
+        the last arrival wins.  Old copies of the batch's keys may lie on any day: the
+        store notes the range of keys of each day, and only days whose range covers a key of the
+        batch are searched.  A key that holds the time names its day, so nothing else is searched.
+        Only days holding a batch row or an old copy are rewritten.  A partition emptied
+        by a moved row is overwritten with one empty row, which reads leave out, so no
+        folder is deleted.  Merging the same batch twice changes nothing.
+
+        Returns the days ``searched`` and those ``touched``.
         """
         b = _with_arrival(batch, spec).select(*spec.stored)
         rank = [F.coalesce(F.col(spec.arrival), F.lit(EARLIEST).cast("timestamp"))] if spec.arrival else []
         b = keep_last(b.withColumn("_src", F.lit(1)), list(spec.key), [*rank, F.col("_src")])
         b = b.withColumn("date", F.to_date("timestamp")).checkpoint(eager=True)
-        batch_parts = {(r.symbol, r.date) for r in b.select("symbol", "date").distinct().collect()}
-        if not batch_parts:
-            return {"touched": []}
-        if move_window_days is None:
-            search = self.read(spec, symbols=sorted({s for s, _ in batch_parts}))
-        else:
-            window = {(s, d + dt.timedelta(days=k)) for s, d in batch_parts
-                      for k in range(-move_window_days, move_window_days + 1)}
-            search = self.read(spec, partitions=window)
-        old = (search.join(b.select(*spec.key), list(spec.key), "left_semi")
-               .select(*spec.key, F.col("date").alias("_date"), *([F.col(spec.arrival).alias("_arrived")] if spec.arrival else []))
-               .checkpoint(eager=True))
-        if spec.arrival:
-            known = old.groupBy(*spec.key).agg(F.max("_arrived").alias("_arrived"))
-            b = (b.join(known, list(spec.key), "left")
-                 .withColumn(spec.arrival, F.coalesce(spec.arrival, "_arrived")).drop("_arrived"))
-        touched_rows = batch_parts | {(r.symbol, r.date) for r in old.select("symbol", F.col("_date").alias("date")).distinct().collect()}
+        batch_held = self._held(b, spec)
+        if not batch_held:
+            return {"touched": [], "searched": []}
+        known = self.day_ranges(spec, sorted({s for s, _ in batch_held})) if spec.ranged else {}
+        searched = self._days_to_search(b, spec, batch_held, known)
+        search = self.read(spec, partitions=searched)
+        touched_rows = set(batch_held)
+        if spec.ranged:
+            old = (search.join(b.select(*spec.key), list(spec.key), "left_semi")
+                   .select(*spec.key, F.col("date").alias("_date"), *([F.col(spec.arrival).alias("_arrived")] if spec.arrival else []))
+                   .checkpoint(eager=True))
+            if spec.arrival:
+                arrived = old.groupBy(*spec.key).agg(F.max("_arrived").alias("_arrived"))
+                b = (b.join(arrived, list(spec.key), "left")
+                     .withColumn(spec.arrival, F.coalesce(spec.arrival, "_arrived")).drop("_arrived"))
+            touched_rows |= {(r.symbol, r.date) for r in old.select("symbol", F.col("_date").alias("date")).distinct().collect()}
         # One row per touched partition: a small table whose size is known here.
         touched = self.spark.createDataFrame(sorted(touched_rows), "symbol string, date date")
         if len(touched_rows) <= BROADCAST_PARTITIONS:
@@ -262,10 +328,12 @@ class MarketStore:
         both = stored.unionByName(b)
         new_rows = (keep_last(both, list(spec.key), [*rank, F.col("_src")])
                     .drop("_src").checkpoint(eager=True))
-        held = {(r.symbol, r.date) for r in new_rows.select("symbol", "date").distinct().collect()}
-        emptied = self.spark.createDataFrame(sorted(touched_rows - held), "symbol string, date date")
+        held = self._held(new_rows, spec)
+        if spec.ranged:
+            self._widen_ranges(spec, known, held)
+        emptied = self.spark.createDataFrame(sorted(touched_rows - set(held)), "symbol string, date date")
         self._write_partitioned(new_rows.unionByName(emptied, allowMissingColumns=True), spec)
-        return {"touched": sorted(touched_rows)}
+        return {"touched": sorted(touched_rows), "searched": sorted(searched)}
 
     def _partition_path(self, spec: TableSpec, symbol: str, date) -> str:
         return f"{self.path(spec.name)}/symbol={_escape(symbol)}/date={date}"
@@ -278,9 +346,19 @@ class MarketStore:
             fs.delete(p, True)
 
     def write_table(self, df: DataFrame, spec: TableSpec) -> None:
-        """Write whole partitions (used to load a table initially)."""
-        rows = _with_arrival(df, spec).select(*spec.stored)
-        self._write_partitioned(rows.withColumn("date", F.to_date("timestamp")), spec)
+        """Load a table: whole (symbol, date) partitions are written, in place of stored ones.
+
+        The key ranges of the days are read back from the written files, key column only.
+        """
+        rows = _with_arrival(df, spec).select(*spec.stored).withColumn("date", F.to_date("timestamp"))
+        if spec.ranged and self.exists(spec.name):                             # stored ranges must never be too narrow
+            held = self._held(rows, spec)
+            self._widen_ranges(spec, self.day_ranges(spec, sorted({s for s, _ in held})), held)
+            self._write_partitioned(rows, spec)
+            return
+        self._write_partitioned(rows, spec)
+        if spec.ranged:
+            self._widen_ranges(spec, {}, self._held(self.read(spec), spec))
 
     # ------------------------------------------------------------ hot tables
     def refresh_hot(self, spec: TableSpec, n: int = HOT_WINDOW, source: DataFrame | None = None,
@@ -314,8 +392,20 @@ class MarketStore:
          .partitionBy("symbol").parquet(self.path(f"hot/{spec.name}")))
 
     # --------------------------------------------------------------- rejects
+    def write_batch(self, rows: DataFrame, table: str, batch: int) -> None:
+        """Write what one batch left behind (rejects, reports); the same batch overwrites its own folder."""
+        (rows.withColumn("epoch", F.lit(batch).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(self.path(table)))
+
     def quarantine(self, rejected: DataFrame, kind: str) -> None:
-        rejected.write.mode("append").parquet(self.path(f"rejects/{kind}"))
+        """Keep rejected rows with their reasons; the same rows rejected again are kept once.
+
+        The batch is numbered by its content, so a repeated run finds its own folder.
+        """
+        rejected = rejected.checkpoint(eager=True)
+        number = rejected.agg(F.bit_xor(F.xxhash64(*rejected.columns)), F.count(F.lit(1))).first()
+        if number[1]:
+            self.write_batch(rejected, f"rejects/{kind}", number[0] ^ number[1])
 
     def rejects(self, kind: str) -> DataFrame | None:
         path = self.path(f"rejects/{kind}")

@@ -116,14 +116,20 @@ def depth_levels(side: Column) -> Column:
 
 
 def parse_depth_snapshots(landed: DataFrame) -> DataFrame:
-    """Distinct landed depth rows whose payload parses, as one row per snapshot.
+    """Distinct landed depth rows whose payload parses, as one row per snapshot (see ``typed_depth``).
+
+    A row landed twice (same symbol, time and payload) counts once.
+    """
+    return typed_depth(landed.select("symbol", "received_at", "payload").dropDuplicates())
+
+
+def typed_depth(landed: DataFrame) -> DataFrame:
+    """Landed depth rows whose payload parses, copies included.
 
     Output: ``symbol, timestamp (= received_at), last_update_id, bids, asks`` with
     each side an array of ``(price, qty, price_text)`` in listed order (best first).
-    A row landed twice (same symbol, time and payload) counts once.
     """
-    parsed = (landed.select("symbol", "received_at", "payload").dropDuplicates()
-              .withColumn("_d", parse_depth(F.col("payload"))))
+    parsed = landed.select("symbol", "received_at", "payload").withColumn("_d", parse_depth(F.col("payload")))
     ok = F.col("_d").isNotNull() & F.col("_d.bids").isNotNull() & F.col("_d.asks").isNotNull()
     return (parsed.where(ok)
             .select("symbol",

@@ -79,6 +79,21 @@ def stream_books(spark: SparkSession, root: str) -> DataFrame:
     return store.books().select(*schemas.PACKED_BOOK_COLUMNS)
 
 
+def stream_books_duration(spark: SparkSession, root: str, seconds: float = 5.0, trigger_seconds: float = 2.0) -> DataFrame:
+    """Per symbol, what timed runs of the book stream processed.
+
+    The stream runs for ``seconds`` with a batch every ``trigger_seconds`` and stops between two
+    batches; a last run resumes there and takes what is left.
+    """
+    prepare(spark)
+    store = new_store(spark, "timed-books")
+    load_books(store, tables.read_book_rows(spark, root))
+    job, checkpoint = BookStream(store, tables.read_tick_config(spark, root)), fresh_dir(spark, "ck-timed-books")
+    job.run_for(_landing(spark, root, "depth_snapshots"), checkpoint, seconds, trigger_seconds)
+    run(job.start(_landing(spark, root, "depth_snapshots"), checkpoint, available_now=True))
+    return job.processed()
+
+
 def stream_latest_price(spark: SparkSession, root: str) -> DataFrame:
     """Live last price per symbol and distinct trades seen, from the landed trade stream."""
     prepare(spark)
@@ -128,12 +143,16 @@ def continuous_collection(spark: SparkSession, root: str, days_to_keep: int = RE
 
 
 def _reference_sql() -> dict[str, str]:
+    from marketframe.plans.book import BUILD_BOOK_ROWS_SQL
     from marketframe.plans.ingest import BOOK_INGEST_SQL, LATEST_VALID_LANDED_SQL, TRADE_INGEST_SQL
     cols = ", ".join(schemas.TRADE_COLUMNS)
     keep = "DATE '2029-05-18'"
     return {
         "trades": TRADE_INGEST_SQL,
         "books": BOOK_INGEST_SQL,
+        "books_duration": f"""SELECT symbol, count(DISTINCT timestamp) AS snapshots, count(DISTINCT tick_size) AS tick_sizes,
+                   count(DISTINCT (timestamp, tick_size)) AS rows, min(timestamp) AS first_time, max(timestamp) AS last_time
+            FROM ({BUILD_BOOK_ROWS_SQL}) GROUP BY symbol""",
         "hot": f"""SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY symbol
                    ORDER BY timestamp DESC, agg_trade_id DESC) AS rn FROM ({TRADE_INGEST_SQL})) WHERE rn <= 5000""",
         "daily": f"""SELECT {cols}, CAST(timestamp AS DATE) AS date FROM ({TRADE_INGEST_SQL})
@@ -161,6 +180,8 @@ def _reference_sql() -> dict[str, str]:
 _SQL = _reference_sql()
 STREAM_TRADES_SQL = _SQL["trades"]
 STREAM_BOOKS_SQL = _SQL["books"]
+#: Without ``batches``, which depends on how long the runs took.
+STREAM_BOOKS_DURATION_SQL = _SQL["books_duration"]
 STREAM_HOT_SQL = _SQL["hot"]
 STREAM_DAILY_SINK_SQL = _SQL["daily"]
 STREAM_LATEST_PRICE_SQL = _SQL["latest"]

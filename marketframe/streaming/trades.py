@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators import stats as S
@@ -16,12 +15,6 @@ from marketframe.streaming.common import start
 TRADE_TRIGGER_SECONDS = 60.0
 
 
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write a per-batch report under ``epoch=<id>``; a replayed batch overwrites its own folder."""
-    (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
-
-
 def first_kept_day(as_of: dt.datetime, days_to_keep: int) -> dt.date:
     """Days whose midnight is before ``as_of - days_to_keep`` expire."""
     cutoff = as_of - dt.timedelta(days=days_to_keep)
@@ -48,13 +41,13 @@ class TradeStream:
     def step(self, pages: DataFrame, epoch: int) -> None:
         valid, rejected = landed_trades(pages)
         batch = latest_landed(valid).checkpoint(eager=True)
-        write_epoch(rejected, self.store.path("rejects/trade_pages"), epoch)
+        self.store.write_batch(rejected, "rejects/trade_pages", epoch)
         if batch.isEmpty():
             return
         self.store.merge(batch, TRADES)
         if self.hot_window:
             refresh_hot_incremental(self.store, batch, self.hot_window)
-        write_epoch(S.trade_batch_summary(batch), self.store.path("reports/trade_batches"), epoch)
+        self.store.write_batch(S.trade_batch_summary(batch), "reports/trade_batches", epoch)
         if self.days_to_keep is not None:
             self.apply_retention()
 

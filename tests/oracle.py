@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["agg_trades", "trade_pages", "depth_snapshots", "book_rows", "tick_config",
-          "backfill_requests", "store_files", "legacy_trades"]
+          "backfill_requests", "store_files", "legacy_trades", "legacy_books"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

@@ -78,9 +78,9 @@ def test_store_merge_is_idempotent_and_moves_days(spark, small_dir):
     first = trades.orderBy("timestamp").limit(1).collect()[0]
     moved = (trades.where(F.col("agg_trade_id") == first.agg_trade_id)
              .withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 3 DAYS")))
-    store.merge(moved, TRADES, move_window_days=None)
+    store.merge(moved, TRADES)
     once = sorted(map(tuple, store.trades().drop("received_at").collect()))
-    store.merge(moved, TRADES, move_window_days=None)
+    store.merge(moved, TRADES)
     twice = sorted(map(tuple, store.trades().drop("received_at").collect()))
     assert once == twice
     assert len(once) == trades.count()
@@ -173,7 +173,7 @@ def test_hot_fold_refills_a_trade_pushed_out_of_the_window(spark):
     # Made-up correction: trade 10 moves before all others, so trade 7 enters the newest three.
     fix = spark.createDataFrame([("A", 10, dt.datetime(2023, 12, 31), 1.0, 1.0, 10, 10, True, True,
                                   dt.datetime(2024, 1, 2))], WITH_ARRIVAL)
-    store.merge(fix, TRADES, move_window_days=None)
+    store.merge(fix, TRADES)
     refresh_hot_incremental(store, fix, 3)
     assert sorted(r.agg_trade_id for r in store.hot(TRADES).collect()) == [7, 8, 9]
     later = spark.createDataFrame([("A", 11, dt.datetime(2024, 1, 1, 1), 2.0, 1.0, 11, 11, True, True,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketframe.plans import backfill, book, candles, catalog, ingest, maintenance, trades
+from marketframe.plans import audit, backfill, book, candles, catalog, costs, ingest, legacy, maintenance, signals, trades
 from tests.oracle import assert_same
 
 CASES = [
@@ -29,7 +29,16 @@ CASES = [
     (trades.high_water_marks, trades.HIGH_WATER_MARKS_SQL),
     (trades.trade_id_gaps, trades.TRADE_ID_GAPS_SQL),
     (trades.trade_flow_by_side, trades.TRADE_FLOW_BY_SIDE_SQL),
-    (maintenance.import_legacy_trades, maintenance.IMPORT_LEGACY_TRADES_SQL),
+    (legacy.import_legacy_trades, legacy.IMPORT_LEGACY_TRADES_SQL),
+    (legacy.import_legacy_books, legacy.IMPORT_LEGACY_BOOKS_SQL),
+    (legacy.reconcile_legacy_trades, legacy.RECONCILE_LEGACY_TRADES_SQL),
+    (legacy.merge_legacy_books, legacy.MERGE_LEGACY_BOOKS_SQL),
+    (costs.trades_with_quotes, costs.TRADES_WITH_QUOTES_SQL),
+    (costs.market_order_cost, costs.MARKET_ORDER_COST_SQL),
+    (signals.return_correlations, signals.RETURN_CORRELATIONS_SQL),
+    (signals.imbalance_signal, signals.IMBALANCE_SIGNAL_SQL),
+    (audit.collection_audit, audit.COLLECTION_AUDIT_SQL),
+    (audit.backfill_plan, audit.BACKFILL_PLAN_SQL),
     (trades.market_dashboard, trades.MARKET_DASHBOARD_SQL),
     (book.mid_spread_bps, book.MID_SPREAD_BPS_SQL),
     (book.spread_summary, book.SPREAD_SUMMARY_SQL),

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from marketframe import schemas
 from marketframe.operators.ordering import number_rows, with_previous
 from marketframe.plans.common import stored_trades
-from marketframe.plans.ingest import load_trades, new_store
+from marketframe.plans.ingest import fold_hot_books, load_trades, new_store
 from marketframe.plans.maintenance import json_envelopes, read_envelopes, retention_plan
-from marketframe.plans.store import TRADES, MarketStore
+from marketframe.plans.store import BOOKS, TRADES, MarketStore
 from marketframe.sources import legacy
 
 
@@ -247,3 +247,55 @@ def test_aggregates_are_partial_hash_aggregates(spark, sf_dir):
     assert "partial_max_by" in plan and "SortAggregate" not in plan
     plan = trades.latest_ticker(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "WindowGroupLimit" in plan
+
+
+def _days(spark, ids_by_day, price=1.0):
+    rows = [("AAAUSDX", i, dt.datetime(2029, 6, day), price, 1.0, 1, 1, True, True) for day, ids in ids_by_day.items() for i in ids]
+    return spark.createDataFrame(rows, schemas.TRADES)
+
+
+def test_a_merge_searches_only_days_that_may_hold_its_keys(spark):
+    store = new_store(spark, "ranges")
+    load_trades(store, _days(spark, {d: range(d * 100, d * 100 + 50) for d in range(1, 11)}))
+    searched = lambda result: [d.day for _, d in result["searched"]]
+    assert searched(store.merge(_days(spark, {11: [1100, 1101]}), TRADES)) == [11]
+    found = store.merge(_days(spark, {8: [505]}, 2.0), TRADES)                 # a trade of day 5 moves three days on
+    assert searched(found) == [5, 8] and [d.day for _, d in found["touched"]] == [5, 8]
+    again = MarketStore(spark, store.root)
+    assert searched(again.merge(_days(spark, {8: [505]}, 3.0), TRADES)) == [5, 8]
+    assert [(r.price, r.date.day) for r in again.trades().where("agg_trade_id = 505").collect()] == [(3.0, 8)]
+    assert searched(again.merge(_days(spark, {2: [506]}), TRADES)) == [2, 5, 8]           # day 8 reaches down to 505 now
+    assert again.trades().count() == 502
+
+
+def test_days_without_a_noted_range_are_searched(spark):
+    store = new_store(spark, "unnoted")
+    _days(spark, {3: [7]}).withColumn("date", F.to_date("timestamp")).write.partitionBy("symbol", "date").parquet(store.path("trades"))
+    store.merge(_days(spark, {4: [7]}, 2.0), TRADES)
+    assert [(r.price, r.date.day) for r in store.trades().collect()] == [(2.0, 4)]
+
+
+def test_books_search_their_own_days_only(spark):
+    row = lambda day, bid: (dt.datetime(2029, 6, day), "A", 1.0, bid, 2.0, 1.0, 1.0, *[[bid]] * 8, 0.0, 1.0)
+    store = new_store(spark, "book-days")
+    store.merge(spark.createDataFrame([row(1, 1.0), row(2, 1.0)], schemas.PACKED_BOOK), BOOKS)
+    assert [d.day for _, d in store.merge(spark.createDataFrame([row(2, 5.0)], schemas.PACKED_BOOK), BOOKS)["searched"]] == [2]
+    assert sorted(r.best_bid for r in store.books().collect()) == [1.0, 5.0]
+
+
+def test_hot_books_are_folded_forward(spark):
+    row = lambda minute, bid: (dt.datetime(2029, 6, 1, 0, minute), "A", 1.0, bid, 2.0, 1.0, 1.0, *[[bid]] * 8, 0.0, 1.0)
+    store = new_store(spark, "hot-books")
+    for batch in ([row(1, 1.0), row(2, 1.0), row(3, 1.0)], [row(2, 2.0), row(4, 1.0)], [row(0, 9.0)], [row(4, 3.0)]):
+        rows = spark.createDataFrame(batch, schemas.PACKED_BOOK)
+        store.merge(rows, BOOKS)
+        fold_hot_books(store, rows, 3)
+        newest = store.books().orderBy(F.desc("timestamp")).limit(3).select("timestamp", "best_bid")
+        assert sorted(store.hot(BOOKS).select("timestamp", "best_bid").collect()) == sorted(newest.collect())
+
+
+def test_the_same_rejects_are_kept_once(spark):
+    store = new_store(spark, "rejects")
+    for text in ("a", "a", "b"):
+        store.quarantine(spark.createDataFrame([("A", text), ("B", text)], "symbol string, payload string"), "trade_pages")
+    assert sorted(r.payload for r in store.rejects("trade_pages").collect()) == ["a", "a", "b", "b"]

@@ -164,3 +164,22 @@ def test_daily_sink_applies_retention(spark, small_dir, folders):
     for sym in gone:
         days = os.listdir(os.path.join(store.path("trades").replace("file:", ""), sym))
         assert all(d >= "date=2029-06-07" for d in days if d.startswith("date="))
+
+
+def test_timed_book_runs_equal_one_full_run(spark, sf_dir, folders):
+    staged, live = folders
+    landed = tables.read_depth_snapshots(spark, sf_dir)
+    for p in split_landing(spark, landed.unionByName(landed.limit(3)), 3, staged):
+        move(p, live)
+    ticks = tables.read_tick_config(spark, sf_dir)
+    whole, timed = BookStream(new_store(spark, "whole"), ticks), BookStream(new_store(spark, "timed"), ticks)
+    run(whole.start(landing_stream(spark, live), tempfile.mkdtemp(prefix="whole-"), available_now=True))
+    checkpoint, runs = tempfile.mkdtemp(prefix="timed-"), 0
+    read = lambda: landing_stream(spark, live, max_files_per_trigger=1)
+    while runs < 8 and (not timed.store.exists("reports/written_books") or timed.processed().first().batches < 3):
+        timed.run_for(read(), checkpoint, 0.2, 0.1)           # over while a batch is in hand
+        runs += 1
+    timed.run_for(read(), checkpoint, 0.2, 0.1)               # nothing is left
+    assert timed.processed().first().batches == 3 and runs > 1
+    assert sorted(timed.processed().drop("batches").collect()) == sorted(whole.processed().drop("batches").collect())
+    assert timed.store.books().exceptAll(whole.store.books()).count() == 0 and timed.store.books().count() == whole.store.books().count()
