@@ -172,13 +172,12 @@ def ohlcv(trades: DataFrame, timeframe: str = "1h", order: list[str] | None = No
 def rollup(keyed: DataFrame, timeframe: str) -> DataFrame:
     """Coarser candles from finer keyed candles whose buckets nest in the new ones.
 
-    Used to derive several day-aligned timeframes from one pass over trades.
+    Used to derive several timeframes from one pass over trades.  Odd widths start at the
+    midnight before a symbol's first trade, which its first candle shows as well.
     """
     tf = parse_timeframe(timeframe)
-    if _needs_origin(tf):
-        raise ValueError("roll-ups need buckets aligned to midnight or the calendar")
     group = ["symbol"] if "symbol" in keyed.columns else []
-    df = keyed.withColumn("bucket", bucket_label(F.col("timestamp"), tf))
+    df = with_buckets(keyed, tf, group)
     return (df.groupBy(*group, F.col("bucket").alias("timestamp"))
             .agg(F.min_by("open", "_open_key").alias("open"),
                  F.max("high").alias("high"),
@@ -244,9 +243,17 @@ def densify(candles: DataFrame, timeframe: str = "1h") -> DataFrame:
 
 
 def dense_ohlcv(trades: DataFrame, timeframe: str = "1h", dense: bool = True) -> DataFrame:
-    """Candles with every empty bucket between a symbol's first and last filled in."""
+    """Candles with every empty bucket between a symbol's first and last filled in.
+
+    The candles are stored first, as both their range and their values are needed: trades are read once.
+    """
+    from marketframe.session import shared_dir
+
     candles = ohlcv(trades, timeframe)
-    return densify(candles, timeframe) if dense else candles
+    if not dense:
+        return candles
+    shared_dir(trades.sparkSession)
+    return densify(candles.checkpoint(eager=True), timeframe)
 
 
 def multi_timeframe(trades: DataFrame, timeframes: list[str], dense: bool = True,
@@ -256,15 +263,17 @@ def multi_timeframe(trades: DataFrame, timeframes: list[str], dense: bool = True
     Trades are aggregated once into the finest day-aligned timeframe requested
     (one day when only calendar rules are), and that keyed table is
     checkpointed: it is bounded by symbols x buckets, not by trade count.
-    Every coarser day-aligned width that is a multiple of it, and every
-    calendar rule, is rolled up from it.  Odd widths anchored at a symbol's
-    first day are computed from trades directly.  ``materialize=False`` keeps
+    Every width that is a multiple of it, and every calendar rule, is rolled up
+    from it.  Odd widths of whole minutes are rolled up from one-minute candles,
+    others computed from trades directly.  ``materialize=False`` keeps
     the shared table as part of one plan instead of checkpointing it.
     """
     from marketframe.session import shared_dir
 
     parsed = [parse_timeframe(t) for t in timeframes]
     aligned = [t for t in parsed if t.aligned_to_day]
+    if any(_needs_origin(t) and t.seconds % 60 == 0 for t in parsed):
+        aligned.append(parse_timeframe("1min"))
     if aligned:
         base_tf = min(aligned, key=lambda t: t.seconds)
     elif any(t.calendar for t in parsed):
@@ -291,7 +300,5 @@ def multi_timeframe(trades: DataFrame, timeframes: list[str], dense: bool = True
 
 
 def _nests(tf: Timeframe, base: Timeframe) -> bool:
-    """Whether buckets of ``base`` (day-aligned) lie wholly inside buckets of ``tf``."""
-    if tf.calendar:
-        return True
-    return tf.aligned_to_day and tf.seconds % base.seconds == 0
+    """Whether buckets of ``base`` (day-aligned) lie wholly inside buckets of ``tf``, which start at a midnight."""
+    return bool(tf.calendar) or tf.seconds % base.seconds == 0

@@ -16,6 +16,7 @@ from marketframe.operators.levels import pad_levels
 from marketframe.plans.book import _packed_sql
 from marketframe.plans.common import stored_trades
 from marketframe.plans.ingest import load_books, new_store
+from marketframe.plans.maintenance import FILE_DATE_SQL
 from marketframe.plans.store import BOOKS, MarketStore
 from marketframe.session import fresh_dir, prepare
 from marketframe.sources import legacy, tables
@@ -181,3 +182,25 @@ UNION ALL
 SELECT {', '.join(schemas.PACKED_BOOK_COLUMNS)} FROM l WHERE NOT EXISTS (
   SELECT 1 FROM s WHERE s.symbol = l.symbol AND s.timestamp = l.timestamp AND s.tick_size = l.tick_size)
 """
+
+
+def import_flat_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the importable files of both kinds as typed tables, and list them with symbol and date.
+
+    Whole-history and daily files count; hot copies and stray names are skipped.
+    """
+    import_legacy_trades(spark, root)
+    import_legacy_books(spark, root)
+    listing = tables.read_store_files(spark, root).select("store", "data_type", "file_name").distinct()
+    return legacy.importable(listing).select("store", "data_type", "file_name", "symbol", "file_date")
+
+
+IMPORT_FLAT_FILES_SQL = f"""
+SELECT store, data_type, file_name,
+       CASE WHEN regexp_full_match(file_name, '[A-Z0-9]+\\.parquet') THEN replace(file_name, '.parquet', '')
+            ELSE regexp_extract(file_name, '^([A-Z0-9]+)_[0-9]{{8}}\\.parquet$', 1) END AS symbol,
+       {FILE_DATE_SQL} AS file_date
+FROM (SELECT DISTINCT store, data_type, file_name FROM store_files)
+WHERE regexp_full_match(file_name, '[A-Z0-9]+\\.parquet')
+   OR (regexp_full_match(file_name, '[A-Z0-9]+_[0-9]{{8}}\\.parquet') AND {FILE_DATE_SQL} IS NOT NULL)
+"""

@@ -143,35 +143,17 @@ def retention(spark: SparkSession, root: str, days_to_keep: int = RETENTION_DAYS
     return retention_plan(tables.read_store_files(spark, root), days_to_keep, as_of)
 
 
-_FILE_DATE_SQL = """CASE WHEN regexp_full_match(regexp_extract(file_name, '_([^_]*)\\.parquet$', 1), '[0-9]{8}')
+FILE_DATE_SQL = """CASE WHEN regexp_full_match(regexp_extract(file_name, '_([^_]*)\\.parquet$', 1), '[0-9]{8}')
   THEN try_strptime(regexp_extract(file_name, '_([^_]*)\\.parquet$', 1), '%Y%m%d')::DATE END"""
 
 RETENTION_SQL = f"""
-SELECT store, data_type, file_name, {_FILE_DATE_SQL} AS file_date,
-       coalesce(CAST({_FILE_DATE_SQL} AS TIMESTAMPTZ)
+SELECT store, data_type, file_name, {FILE_DATE_SQL} AS file_date,
+       coalesce(CAST({FILE_DATE_SQL} AS TIMESTAMPTZ)
                 < TIMESTAMPTZ '{RETENTION_AS_OF}+00' - INTERVAL {RETENTION_DAYS} DAY, false) AS expired
 FROM (SELECT DISTINCT store, data_type, file_name FROM store_files)
 """
 
 
-def import_flat_files(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy files to load as one table: whole-history and daily files, no hot copies or strays."""
-    prepare(spark)
-    listing = tables.read_store_files(spark, root).select("store", "data_type", "file_name").distinct()
-    return legacy.importable(listing).select("store", "data_type", "file_name", "symbol", "file_date")
-
-
-IMPORT_FLAT_FILES_SQL = f"""
-SELECT store, data_type, file_name,
-       CASE WHEN regexp_full_match(file_name, '[A-Z0-9]+\\.parquet') THEN replace(file_name, '.parquet', '')
-            ELSE regexp_extract(file_name, '^([A-Z0-9]+)_[0-9]{{8}}\\.parquet$', 1) END AS symbol,
-       {_FILE_DATE_SQL} AS file_date
-FROM (SELECT DISTINCT store, data_type, file_name FROM store_files)
-WHERE regexp_full_match(file_name, '[A-Z0-9]+\\.parquet')
-   OR (regexp_full_match(file_name, '[A-Z0-9]+_[0-9]{{8}}\\.parquet') AND {_FILE_DATE_SQL} IS NOT NULL)
-"""
-
-
 def expire_store(store, days_to_keep: int, as_of: dt.datetime | str) -> list[str]:
     """Apply retention to a store's trade and book day partitions; returns dropped folders."""
     as_of_ts = dt.datetime.fromisoformat(str(as_of))

@@ -335,9 +335,6 @@ class MarketStore:
         self._write_partitioned(new_rows.unionByName(emptied, allowMissingColumns=True), spec)
         return {"touched": sorted(touched_rows), "searched": sorted(searched)}
 
-    def _partition_path(self, spec: TableSpec, symbol: str, date) -> str:
-        return f"{self.path(spec.name)}/symbol={_escape(symbol)}/date={date}"
-
     def _delete(self, path: str) -> None:
         if not self.owned:
             raise PermissionError("only a store created in this run deletes its folders")
@@ -431,17 +428,17 @@ class MarketStore:
 
         The floor is recorded in the store, so reads skip expired days at once
         (the partition filter prunes them).  Folders are deleted only in an
-        owned store; otherwise they are returned for the caller to remove.
+        owned store; otherwise they are returned for the caller to remove.  Every
+        expired folder that is still there counts, so a repeated call finishes what an
+        interrupted one has left.
         """
         floor = self.retention_floor(spec)
         new_floor = first_kept if floor is None else max(floor, first_kept)
-        old = []
-        if self.exists(spec.name):
-            old = (self.read(spec).select("symbol", "date").distinct()
-                   .where(F.col("date") < F.lit(new_floor).cast("date")).collect())
         (self.spark.createDataFrame([(new_floor,)], "first_kept date").coalesce(1)
          .write.mode("overwrite").parquet(self.path(f"_meta/retention/{spec.name}")))
-        paths = [self._partition_path(spec, r.symbol, r.date) for r in old]
+        pattern, files = hadoop_path(self.spark, f"{self.path(spec.name)}/symbol=*/date=*")
+        folders = [status.getPath() for status in files.globStatus(pattern) or []]
+        paths = [str(p) for p in folders if dt.date.fromisoformat(p.getName().removeprefix("date=")) < new_floor]
         if self.owned:
             for p in paths:
                 self._delete(p)

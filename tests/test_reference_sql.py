@@ -71,7 +71,7 @@ CASES = [
     (maintenance.hot_refresh, maintenance.HOT_REFRESH_SQL),
     (maintenance.hot_read, maintenance.HOT_READ_SQL),
     (maintenance.retention, maintenance.RETENTION_SQL),
-    (maintenance.import_flat_files, maintenance.IMPORT_FLAT_FILES_SQL),
+    (legacy.import_flat_files, legacy.IMPORT_FLAT_FILES_SQL),
     (backfill.trade_id_at_time, backfill.TRADE_ID_AT_TIME_SQL),
     (backfill.backfill_range, backfill.BACKFILL_RANGE_SQL),
     (backfill.trades_from_time, backfill.TRADES_FROM_TIME_SQL),
