@@ -23,7 +23,7 @@ from marketframe.llm.tokens import token_ids
 #: Pieces shorter than capacity / _CLASSES share the last class.
 _CLASSES = 64
 _FIELDS = ("doc_id", "start", "length", "doc_tokens", "ids")
-_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
+_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, waiting boolean"
 
 
 def cuts(length: int, capacity: int, waste: float = 1 / 32) -> list[int]:
@@ -91,8 +91,8 @@ class _Sequences:
     def take(self) -> pa.RecordBatch:
         rows, self.rows = self.rows, []
         types = [pa.int64()] * 4 + [pa.binary()] + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
-                                          names=[*_FIELDS, "sequence_id", "offset"])
+        columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)]
+        return pa.RecordBatch.from_arrays([*columns, columns[5].is_null()], names=[*_FIELDS, "sequence_id", "offset", "waiting"])
 
 
 def _pack(path: str, capacity: int, end_id: int):
@@ -137,18 +137,18 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_
     are those of ``tokenizer`` (a file all executors have) and ``end_id``; null and empty texts
     have just that one.  Repeated rows are packed as often as they occur.
 
-    What workers leave in unfilled sequences, at most one a class, is packed again by one
-    worker for every ``fan_in``, until one is left, which puts its last pieces together.
+    What workers leave in unfilled sequences, at most one a class, lies in files of its own and is
+    packed again by one worker for every ``fan_in``, until one is left, which puts its last pieces together.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    packed = stored(docs.mapInArrow(_pack(tokenizer, capacity, end_id), _SCHEMA), "packed")
-    out = packed.where("sequence_id is not null")
+    packed = stored(docs.mapInArrow(_pack(tokenizer, capacity, end_id), _SCHEMA), "packed", "waiting")
+    out = packed.where("not waiting")
     workers, level = max(1, packed.rdd.getNumPartitions()), 1
     while True:
         workers = -(-workers // fan_in)
-        rest = packed.where("sequence_id is null").coalesce(workers)
-        packed = stored(rest.mapInArrow(_repack(capacity, level, workers == 1), _SCHEMA), "packed")
-        out = out.unionByName(packed.where("sequence_id is not null"))
+        rest = packed.where("waiting").coalesce(workers)
+        packed = stored(rest.mapInArrow(_repack(capacity, level, workers == 1), _SCHEMA), "packed", "waiting")
+        out = out.unionByName(packed.where("not waiting"))
         if workers == 1:
-            return out
+            return out.drop("waiting")
         level += 1
