@@ -66,8 +66,8 @@ def _bitmap(hashes: np.ndarray) -> np.ndarray:
 def _sets(size: int):
     """Whole shingle sets, sorted, with their sketches and bitmaps.
 
-    32 bits tell a pair's shingles apart and halve what is shuffled.  Rows that repeat
-    a document lie in one task, which passes the first on.
+    Sketches and bitmaps, which only rule pairs out, need 32 bits of a hash; sets keep all 64.
+    Rows that repeat a document lie in one task, which passes the first on.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -79,10 +79,11 @@ def _sets(size: int):
                     new.append(x not in seen)
                     seen.add(x)
                 part = part.filter(pa.array(new, pa.bool_()))
-                sets = [(s >> np.uint64(32)).astype(np.uint32) for s in shingle_sets(part["text"], size)]
+                sets = shingle_sets(part["text"], size)
+                short = [(s >> np.uint64(32)).astype(np.uint32) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _binary([s[:_SKETCH] for s in sets]),
-                     _binary([_bitmap(s) for s in sets]), _binary(sets)], names=["id", "n_shingles", "sketch", "bitmap", "set"])
+                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _binary([s[:_SKETCH] for s in short]),
+                     _binary([_bitmap(s) for s in short]), _binary(sets)], names=["id", "n_shingles", "sketch", "bitmap", "set"])
     return run
 
 
@@ -189,7 +190,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch["set_a"], batch["set_b"]):
-                a, b = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 at = np.searchsorted(b, a)
                 same = int((b[np.minimum(at, len(b) - 1)] == a).sum())
                 keep.append(100 * same >= percent * (len(a) + len(b) - same))
