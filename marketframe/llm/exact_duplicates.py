@@ -31,7 +31,7 @@ def _confirmed(texts: pa.Array, pairs: np.ndarray, before: pa.Scalar | None) ->
 def _runs(only_kept: bool):
     """Compare neighbours; give each row its run's first id and length.
 
-    Only the last, open run is held back: its rows, or just its first row if no
+    Only the last, open run is held back: its rows without their texts, or just its first row if no
     other row is wanted.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,6 +47,10 @@ def _runs(only_kept: bool):
                                             pa.array(np.full(n, part, np.int32))],
                 names=names + ["keep_id", "group_size", "kept", "_edge", "_part"])
 
+        def bare(rows: pa.RecordBatch) -> pa.RecordBatch:
+            """A copy without the texts, which lets go of the batch that held them."""
+            return rows.select([x for x in rows.schema.names if x != "_text"]).take(pa.array(np.arange(len(rows))))
+
         def closed(last: bool) -> Iterator[pa.RecordBatch]:
             edge = first_run or last
             for k, rows in enumerate(held):
@@ -73,7 +77,7 @@ def _runs(only_kept: bool):
             if ahead:                                       # the open run goes on
                 size += ahead
                 if not only_kept:
-                    held.append(batch.slice(0, ahead))
+                    held.append(bare(batch.slice(0, ahead)))
             if len(starts):
                 if held:
                     yield from closed(False)
@@ -94,7 +98,7 @@ def _runs(only_kept: bool):
                         yield out(rows, heads, np.repeat(lengths, lengths), ~same[ahead:ends[whole - 1]],
                                   np.repeat(edge, lengths))
                 last = int(starts[-1])
-                held, size = [batch.slice(last, 1 if only_kept else n - last)], n - last
+                held, size = [bare(batch.slice(last, 1 if only_kept else n - last))], n - last
             digest = digests[n - 1].as_py()
             text = pc.replace_substring_regex(batch["_text"][n - 1:], _SPACES, " ")[0]
         if held:
