@@ -42,7 +42,8 @@ def url_key(url: str | None) -> str:
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    """The file system and local path of a URI; Hadoop's names for S3 mean the same store."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
 
 
 def _record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -206,8 +207,14 @@ def find_captures(index: ArchiveIndex, urls: DataFrame) -> DataFrame:
     return wanted.repartition("file").sortWithinPartitions("file", "key").mapInArrow(look, _CAPTURE)
 
 
-def read_records(captures: DataFrame, stretch: int = 1 << 25) -> DataFrame:
-    """The records of captures, read by byte range; a task takes stretches of archive files."""
+def read_records(captures: DataFrame, stretch: int = 1 << 22) -> DataFrame:
+    """The records of captures, read by byte range; a task takes stretches of archive files.
+
+    There is a task for each ``stretch`` bytes of records: what captures point to decides, not their own size.
+    """
+    captures = stored(captures, "found-captures")
+    tasks = -(-(captures.agg(F.sum("length")).first()[0] or 1) // stretch)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = zip(*[batch[c].to_pylist() for c in ("path", "offset", "length")])
@@ -223,5 +230,5 @@ def read_records(captures: DataFrame, stretch: int = 1 << 25) -> DataFrame:
                     yield _table(rows, _RECORDS)
 
     placed = captures.withColumn("_part", F.floor(F.col("offset") / stretch))
-    return (placed.repartition("path", "_part").sortWithinPartitions("path", "offset")
+    return (placed.repartition(tasks, "path", "_part").sortWithinPartitions("path", "offset")
             .select("path", "offset", "length").mapInArrow(read, _RECORD))
