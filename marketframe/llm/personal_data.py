@@ -1,6 +1,6 @@
 """Personal data in documents: fixed formats, then identifiers learnt from their context.
 
-Four regular formats give the seeds.  The words before seeds become lexical patterns;
+Four regular formats and long hexadecimal keys give the seeds.  The words before seeds become lexical patterns;
 a graph of patterns and the values that follow them is scored in a few rounds, and
 patterns that mostly introduce one kind of value find further ones that no format
 matches.  Everything is DataFrame code; each text is read once.
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marketframe.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
+#: Kinds of ``found`` spans: secrets such as access tokens have no format of their own.
+FOUND_KINDS = (*KINDS, "secret")
 # Possessive quantifiers, and starts only where a run of characters starts, keep matching linear in the text.
 _FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -26,6 +28,8 @@ _FORMATS = {
 _IP_VALUES = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 #: Words that hold a digit or an at sign.
 _CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: A word that is a key of 128 bits or more, whatever quotes or brackets surround it.
+_KEY = r"(?i)^[^0-9a-z]*+(?=[0-9]*+[a-f])[0-9a-f]{32,}+[^0-9a-z]*+$"
 
 #: Characters before a match that may hold its context.
 _NEAR = 80
@@ -72,7 +76,8 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _contexts(before: Column, words: int) -> Column:
     """What introduces a match, in lower case without punctuation: the last ``words`` words of the text before it,
-    and the last word alone if it starts the text or a line or follows an earlier value.
+    the last word alone if it starts the text or a line or follows an earlier value, and a name that
+    the match is assigned to, with its sign.
 
     Earlier values, one or several in a row, count as the word 0.
     """
@@ -81,12 +86,14 @@ def _contexts(before: Column, words: int) -> Column:
     whole = F.when(F.size(found) >= words, F.array_join(F.slice(found, -words, words), " "))
     opened = F.concat(F.when(F.length(before) < _NEAR, "\n").otherwise(""), text)
     label = F.regexp_extract(opened, r"(?:\n|(?<!\S)0 )[\s\p{Punct}]*+([^\s\p{Punct}]++)[\s\p{Punct}]*+$", 1)
-    return F.array_distinct(F.filter(F.array(whole, label), lambda x: x.isNotNull() & ~x.isin("", "0")))
+    assigned = F.regexp_replace(F.regexp_extract(text, r"[^\s\p{Punct}]++\s*+[=:]\s*+$", 0), r"\s", "")
+    return F.array_distinct(F.filter(F.array(whole, label, assigned), lambda x: x.isNotNull() & ~x.isin("", "0")))
 
 
-def _with_context(found: Column, kind: Column, words: int) -> Column:
+def _with_context(found: Column, kind: Column | None, words: int) -> Column:
+    """Matches with their kind and contexts; without a kind, only keys have one."""
     return F.transform(found, lambda x: F.struct(
-        kind.alias("kind"), x["start"].alias("start"), x["end"].alias("end"), F.lower(x["value"]).alias("value"),
+        (F.when(x["value"].rlike(_KEY), "secret") if kind is None else kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), F.lower(x["value"]).alias("value"),
         _contexts(x["before"], words).alias("contexts")))
 
 
@@ -127,7 +134,7 @@ def personal_data(docs: DataFrame, columns: Sequence[str] = ("doc_id",), context
     """``columns`` of every row with ``base`` and ``found``, arrays of (kind, start, end) spans.
 
     ``base`` holds the matches of the four formats, ordered by kind and start; ``found``
-    holds further words after a learnt context: ``seeds`` or more distinct values of one
+    holds hexadecimal keys of 32 digits or more (``secret``) and further words after a learnt context: ``seeds`` or more distinct values of one
     kind, matched or found after other learnt contexts, follow it, with ``confidence`` or
     more among all its values.  Positions are code
     points, end exclusive.  Null and empty texts have no spans.
@@ -144,7 +151,7 @@ def personal_data(docs: DataFrame, columns: Sequence[str] = ("doc_id",), context
     placed = matched.select(*names, *[_placed(F.col("_text"), F.col(f"_{k}"), p).alias(f"_{k}") for k, p in formats.items()])
     sure = {k: F.filter(f"_{k}", lambda x: _valid(k, x["value"])) for k in KINDS}
     every = F.concat(*[_with_context(sure[k], F.lit(k), context_words) for k in KINDS])
-    words = _with_context(F.col("_word"), F.lit(None).cast("string"), context_words)
+    words = _with_context(F.col("_word"), None, context_words)
     read = placed.select(*columns, "_row", every.alias("_base"), words.alias("_words"))
     free = F.filter("_words", lambda w: ~F.exists("_base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     rows = stored(read.select(*columns, "_row", "_base", free.alias("_free")), "personal-data")
@@ -152,12 +159,15 @@ def personal_data(docs: DataFrame, columns: Sequence[str] = ("doc_id",), context
     edges = (rows.select(F.explode(F.concat("_base", "_free")).alias("x"))
              .select(F.explode("x.contexts").alias("context"), "x.value", "x.kind"))
     learnt = _learnt(edges, rounds, confidence, seeds)
-    new = (rows.select("_row", F.explode("_free").alias("x"))
+    new = (rows.select("_row", F.explode(F.filter("_free", lambda w: w["kind"].isNull())).alias("x"))
            .select("_row", F.explode("x.contexts").alias("context"), F.col("x.start").alias("start"), F.col("x.end").alias("end"))
            .join(learnt, "context")
            .groupBy("_row", "start", "end").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("found")))
-    bare = F.transform("_base", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
+    def bare(spans: Column) -> Column:
+        return F.transform(spans, lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
+
+    keys = bare(F.filter("_free", lambda w: w["kind"].isNotNull()))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return (rows.select(*columns, "_row", bare.alias("base")).join(new, "_row", "left")
-            .select(*columns, "base", F.coalesce("found", none).alias("found")))
+    return (rows.select(*columns, "_row", bare(F.col("_base")).alias("base"), keys.alias("_keys")).join(new, "_row", "left")
+            .select(*columns, "base", F.array_sort(F.concat("_keys", F.coalesce("found", none))).alias("found")))

@@ -44,7 +44,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in all documents: counts, a digest of the fixed formats, and all spans."""
     found = personal_data.personal_data(read_table(spark, root, "documents"))
-    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    kinds = F.array(*map(F.lit, personal_data.FOUND_KINDS))
 
     def listed(spans: Column) -> Column:
         order = F.array_sort(F.transform(spans, lambda x: F.struct(

@@ -240,3 +240,19 @@ def test_found_identifiers_admit_further_contexts(spark):
     rows += [(30, "the staff id qq-9 is new"), (31, "take bus number zz-1 or"), (32, "take bus number 12 or"), (33, "take bus number 13 or")]
     found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("found") > 0).collect()
     assert {r.doc_id for r in found} == {10, 11, 12, 13, 20, 21, 22, 23, 30}
+
+
+def test_keys_are_secrets_and_teach_their_name(spark):
+    # Made-up tokens: three long keys show what stands after "token =", so a short password there is found too.
+    key = lambda k: hashlib.sha1(str(k).encode()).hexdigest()
+    rows = [(k, f'some words {k} before token = "{key(k)}" and after') for k in range(4)]
+    rows += [(10, "other words here token = hunter22 end"), (11, "a number 22 of no interest"), (12, "1" * 40)]
+    found = {r.doc_id: r.found for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    text = dict(rows)
+    values = {k: [text[k][s.start:s.end] for s in spans if s.kind == "secret"] for k, spans in found.items()}
+    assert values == {**{k: [f'"{key(k)}"'] for k in range(4)}, 10: ["hunter22"], 11: [], 12: []}
+
+
+def test_operators_take_empty_tables(spark, none):
+    for operator in (personal_data, without_recurring_lines, near_duplicates, mark_copies):
+        assert operator(none.select("doc_id", "text")).count() == 0
