@@ -27,7 +27,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def different_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the smallest doc_id."""
-    return exact_duplicates.mark_copies(docs, docs.columns, only_kept=True).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_document"))       # whatever its columns are called
+    return exact_duplicates.mark_copies(rows, ["_document"], only_kept=True).select("_document.*")
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
