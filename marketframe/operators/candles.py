@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.trades import order_key
@@ -228,13 +228,31 @@ def bucket_spine(bounds: DataFrame, tf: Timeframe, origin: str | None = None) ->
     return idx.select(*keys, F.timestamp_micros(F.unix_micros("first") + F.col("_i") * width).alias("timestamp"))
 
 
+def _with_empty_buckets(candles: DataFrame, width: int, group: list[str]) -> DataFrame:
+    """Each candle, followed by the empty buckets of ``width`` microseconds before the next; long gaps come in chunks."""
+    start = F.unix_micros("timestamp")
+    following = F.unix_micros(F.lead("timestamp").over(Window.partitionBy(*group).orderBy("timestamp")))
+    last = F.coalesce(F.call_function("div", following - start, F.lit(width)), F.lit(1)) - 1
+    chunks = candles.withColumn("_last", last).withColumn(
+        "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("div", F.col("_last"), F.lit(SPINE_CHUNK)))))
+    first = F.col("_c") * SPINE_CHUNK
+    rows = chunks.withColumn("_i", F.explode(F.sequence(first, F.least(first + SPINE_CHUNK - 1, F.col("_last")))))
+    held = F.col("_i") == 0
+    return rows.select(*group, F.timestamp_micros(start + F.col("_i") * width).alias("timestamp"),
+                       *[F.when(held, F.col(c)).alias(c) for c in ("open", "high", "low", "close")],
+                       F.when(held, F.coalesce("volume", F.lit(0.0))).otherwise(0.0).alias("volume"))
+
+
 def densify(candles: DataFrame, timeframe: str = "1h") -> DataFrame:
     """Insert empty buckets between each symbol's first and last non-empty bucket.
 
-    Empty buckets carry null prices and volume 0; nothing is forward-filled.
+    Empty buckets carry null prices and volume 0; nothing is forward-filled.  With fixed widths
+    each candle brings the empty buckets up to the next one, so candles are computed once.
     """
     tf = parse_timeframe(timeframe)
     group = ["symbol"] if "symbol" in candles.columns else []
+    if tf.fixed:
+        return _with_empty_buckets(candles, tf.seconds * 1_000_000, group)
     bounds = candles.groupBy(*group).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
     spine = bucket_spine(bounds, tf)
     return (spine.join(candles, [*group, "timestamp"], "left")
@@ -243,17 +261,9 @@ def densify(candles: DataFrame, timeframe: str = "1h") -> DataFrame:
 
 
 def dense_ohlcv(trades: DataFrame, timeframe: str = "1h", dense: bool = True) -> DataFrame:
-    """Candles with every empty bucket between a symbol's first and last filled in.
-
-    The candles are stored first, as both their range and their values are needed: trades are read once.
-    """
-    from marketframe.session import shared_dir
-
+    """Candles with every empty bucket between a symbol's first and last filled in."""
     candles = ohlcv(trades, timeframe)
-    if not dense:
-        return candles
-    shared_dir(trades.sparkSession)
-    return densify(candles.checkpoint(eager=True), timeframe)
+    return densify(candles, timeframe) if dense else candles
 
 
 def multi_timeframe(trades: DataFrame, timeframes: list[str], dense: bool = True,
