@@ -143,20 +143,20 @@ class MarketStore:
 
     # ----------------------------------------------------------------- reads
     def _glob(self, spec: TableSpec, symbols=None, partitions=None) -> list[str] | None:
-        """Existing partition folders for the given symbols or (symbol, date) pairs.
+        """Existing partition folders for the given symbols or (symbol, date) pairs (no date: all of the symbol's days).
 
         Returns None when the whole table must be listed (no restriction, or a
         symbol that cannot be written as a glob).
         """
         base = self.path(spec.name)
         if partitions is not None:
-            pairs = sorted({(s, str(d)) for s, d in partitions})
+            pairs = sorted({(s, str(d) if d else "") for s, d in partitions})
             if any(not _glob_safe(s) for s, _ in pairs):
                 return None
             by_symbol: dict[str, list[str]] = {}
             for sym, d in pairs:
                 by_symbol.setdefault(sym, []).append(d)
-            patterns = [f"{base}/symbol={_escape(sym)}/date={{{','.join(ds)}}}" for sym, ds in by_symbol.items()]
+            patterns = [f"{base}/symbol={_escape(sym)}" + (f"/date={{{','.join(ds)}}}" if ds[0] else "") for sym, ds in by_symbol.items()]
         elif symbols is not None:
             syms = sorted(set(symbols))
             if any(not _glob_safe(x) for x in syms):
@@ -266,15 +266,15 @@ class MarketStore:
                 days.add((symbol, dt.date.fromisoformat(name)))
         return days
 
-    def _days_to_search(self, batch: DataFrame, spec: TableSpec, held: dict, known: dict) -> set[tuple[str, dt.date]]:
+    def _days_to_search(self, batch: DataFrame, spec: TableSpec, held: dict, known: dict, stored: set) -> set[tuple[str, dt.date]]:
         """Stored days that may hold a key of the batch: its own, those whose range covers a key, and those without a range."""
         days = set(held)
         if spec.ranged is None:
             return days
         symbols = sorted({s for s, _ in held})
-        if any(not _glob_safe(s) for s in symbols):                            # their folders cannot be named one by one
+        if any(not _glob_safe(s) for s in symbols):                            # their folders can't be named one by one
             return days | {(r.symbol, r.date) for r in self.read(spec, symbols=symbols).select("symbol", "date").distinct().collect()}
-        days |= self._stored_days(spec, symbols) - set(known)
+        days |= stored - set(known)
         if known:
             key = F.col(spec.ranged)
             blocks = batch.groupBy("symbol", F.floor(key / ID_BLOCK)).agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
@@ -307,9 +307,12 @@ class MarketStore:
         batch_held = self._held(b, spec)
         if not batch_held:
             return {"touched": [], "searched": []}
-        known = self.day_ranges(spec, sorted({s for s, _ in batch_held})) if spec.ranged else {}
-        searched = self._days_to_search(b, spec, batch_held, known)
-        search = self.read(spec, partitions=searched)
+        symbols = sorted({s for s, _ in batch_held})
+        known = self.day_ranges(spec, symbols) if spec.ranged else {}
+        stored_days = self._stored_days(spec, symbols)
+        searched = self._days_to_search(b, spec, batch_held, known, stored_days)
+        partly = {s for s, _ in stored_days - searched}                        # other symbols are read as one folder
+        search = self.read(spec, partitions={(s, d if s in partly else None) for s, d in searched})
         touched_rows = set(batch_held)
         if spec.ranged:
             old = (search.join(b.select(*spec.key), list(spec.key), "left_semi")
