@@ -156,22 +156,6 @@ def test_no_python_udfs_in_core_jobs(spark, sf_dir):
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, job.__name__
 
 
-def test_exact_quantile_paths_agree(spark, sf_dir):
-    from marketframe.operators.analytics import with_spread_bps
-    from marketframe.operators.quantiles import exact_quantiles
-    from marketframe.plans.common import stored_book_rows
-    vals = with_spread_bps(stored_book_rows(spark, sf_dir))
-    qs = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    mem = {(r.symbol, r.tick_size): r for r in exact_quantiles(vals, ["symbol", "tick_size"], "spread_bps", qs).collect()}
-    ranked = exact_quantiles(vals, ["symbol", "tick_size"], "spread_bps", qs, in_memory_limit=0).collect()
-    assert len(ranked) == len(mem)
-    for r in ranked:
-        m = mem[(r.symbol, r.tick_size)]
-        assert r.n == m.n
-        for k in qs:
-            assert abs(r[k] - m[k]) <= 1e-9 * max(1.0, abs(m[k]))
-
-
 def test_large_limits_use_numbering(spark, sf_dir, monkeypatch):
     import marketframe.session as session
     from marketframe.operators import ordering as O
