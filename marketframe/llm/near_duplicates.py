@@ -7,9 +7,11 @@ sets confirm each link.
 
 Three things keep large groups in bounds.  Documents with equal sets count as one.  Of
 its retained hashes a document enters only the rarest lists, as many as any similar
-document must share one of, so passages common to many documents bring few together.
-And each list first compares its members with one of them; only documents that are then
-in different components are compared with each other, in blocks.
+document must share one of.  A few hashes tell which documents have company at all; the
+lists of these come from their whole sketches, where a passage common to many documents
+brings them together only if it makes up half of each.  And each list first compares its
+members with one of them; only documents that are then in different components are
+compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from marketframe.llm.words import shingle_sets
 #: Hashes that open inverted lists, and how many of them two similar documents surely share
 #: (fewer than 8 of 32 at a similarity of 0.75 has a chance below one in 10^8).
 _LISTED, _SHARED = 32, 8
-#: Hashes in the sketch that estimates similarity.
-_SKETCH = 128
+#: Hashes in the sketch that estimates similarity, and how many of them similar documents surely share.
+_SKETCH, _SKETCH_SHARED = 128, 67
 #: Bits of the bitmap that bounds similarity from above.
 _BITS = 2048
 #: Members of a list that are compared in one piece.
@@ -83,7 +85,8 @@ def _sets(size: int):
                 short = [(s >> np.uint64(32)).astype(np.uint32) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _binary([s[:_SKETCH] for s in short]),
-                     _binary([_bitmap(s) for s in short]), _binary(sets)], names=["id", "n_shingles", "sketch", "bitmap", "set"])
+                     _binary([_bitmap(s) for s in short]), pa.array([s[:_SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                     _binary(sets)], names=["id", "n_shingles", "sketch", "bitmap", "low", "set"])
     return run
 
 
@@ -201,6 +204,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long"), "similar-pairs")
 
 
+def _rarest_lists(hashes: DataFrame, retained: int, shared: int, percent: int) -> DataFrame:
+    """The inverted lists that each document enters: ``id`` and ``m``, structs of the list's size and hash.
+
+    ``hashes`` has id and the ``retained`` smallest hashes ``low``.  Similar documents have ``shared``
+    of these in common (small sets: their share), so one of them is among the rarest of both.
+    """
+    values = hashes.select("id", F.size("low").alias("n"), F.explode("low").alias("value"))
+    sizes = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    need = F.when(F.col("n") <= int(retained * percent / 100), F.ceil(F.col("n") * percent / 100)).otherwise(shared)
+    return (values.join(sizes, "value").groupBy("id", "n")
+            .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("m"))          # at most as many as retained
+            .select("id", F.slice("m", 1, F.greatest(F.lit(0), F.size("m") + 1 - need).cast("int")).alias("m"))
+            .where(F.size("m") > 0))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``percent`` or more.
 
@@ -217,21 +235,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
                  .select("set_id", F.col("x.doc_id").alias("id"), "x.low"), "distinct-sets")
     classes = one.select("set_id", "id")
 
-    # Retained hashes that several sets share; each set enters its rarest ones.
-    values = one.select("id", F.size("low").alias("n"), F.explode("low").alias("value"))
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    need = F.when(F.col("n") <= int(_LISTED * percent / 100), F.ceil(F.col("n") * percent / 100)).otherwise(_SHARED)
-    listed = stored(values.join(shared, "value").groupBy("id", "n")
-                    .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("m"))   # at most 32
-                    .select("id", F.slice("m", 1, F.greatest(F.lit(0), (F.size("m") + 1 - need)).cast("int")).alias("m"))
-                    .where(F.size("m") > 0), "inverted-lists")
-
-    # Only documents in such lists need more than their smallest hashes: their texts are read once more.
+    # Only documents in lists with others need more than their smallest hashes: their texts are read once more.
     # The build side is the ids, so texts are not sorted.
-    needed = listed.select(F.col("id").alias("doc_id")).distinct().hint("shuffle_hash")
-    sets = stored(docs.join(needed, "doc_id", "left_semi")
-                  .mapInArrow(_sets(size), "id long, n_shingles long, sketch binary, bitmap binary, set binary"), "shingle-sets")
-    cards = sets.drop("set")
+    needed = _rarest_lists(one, _LISTED, _SHARED, percent).select(F.col("id").alias("doc_id")).hint("shuffle_hash")
+    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(
+        _sets(size), "id long, n_shingles long, sketch binary, bitmap binary, low array<long>, set binary"), "shingle-sets")
+    listed = stored(_rarest_lists(sets, _SKETCH, _SKETCH_SHARED, percent), "inverted-lists")
+    cards = sets.drop("low", "set")
 
     def candidates(members: DataFrame, star: bool) -> DataFrame:
         """Pairs within lists; ``members`` has id, component and the lists m of a document."""
@@ -249,8 +259,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
                 .sortWithinPartitions("value", "piece", F.xxhash64("value", "id"))
                 .mapInArrow(_pairs(percent / 100, star), "a long, b long"))
 
-    # A quarter of the lists is enough to bring most of a group together.
-    hubs = listed.select("id", F.col("id").alias("component"), F.filter("m", lambda x: F.pmod(x["value"], F.lit(4)) == 0).alias("m"))
+    # An eighth of the lists is enough to bring most of a group together.
+    hubs = listed.select("id", F.col("id").alias("component"), F.filter("m", lambda x: F.pmod(x["value"], F.lit(8)) == 0).alias("m"))
     links = _confirmed(candidates(hubs.where(F.size("m") > 0), True), sets, percent)
     found = connected_components(links)
 
@@ -259,7 +269,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     open_lists = (known.groupBy("x.value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low <> high").select("value"))
     still = (known.withColumn("value", F.col("x.value")).join(open_lists, "value", "left_semi")
-             .groupBy("id", "component").agg(F.collect_list("x").alias("m")))   # at most 32
+             .groupBy("id", "component").agg(F.collect_list("x").alias("m")))   # at most as many as retained
     more = _confirmed(candidates(still, False), sets, percent)
     found = connected_components(links.unionByName(more))
 

@@ -92,6 +92,16 @@ def test_near_duplicates_equal_all_pairs(docs, texts, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_documents_that_share_a_passage_are_not_near_duplicates(spark):
+    """8,000 documents have 64 words in common and 100 of their own; every tenth has a copy with three words more."""
+    own = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda k: F.xxhash64(F.col("id") % 8000, k).cast("string"))
+    text = F.concat_ws(" ", F.lit(" ".join(f"c{k}" for k in range(64))), F.concat_ws(" ", own), F.when(F.col("id") >= 8000, "one two three"))
+    rows = spark.range(0, 16000, 1, 8).where("id < 8000 or id % 10 = 0").select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = near_duplicates(rows)
+    assert found.where("component_id <> doc_id % 8000").count() == 0
+    assert found.where("kept").count() == 8000
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]
