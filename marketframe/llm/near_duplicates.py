@@ -22,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.components import connected_components
@@ -111,10 +111,11 @@ def _estimates(table: np.ndarray, sizes: np.ndarray, a: int, others: np.ndarray,
 def _pairs(similarity: float, star: bool):
     """Candidate pairs within each run of rows with the same list and piece."""
     def compare(rows: pa.Table) -> Iterator[tuple[int, int]]:
-        ids, comps = rows["id"].to_numpy(), rows["component"].to_numpy()
-        if len(ids) < 2 or (not star and (comps == comps[0]).all()):
+        ids, comps, outside = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["outside"].to_numpy(zero_copy_only=False)
+        if len(ids) < 2:
             return
-        sizes, blocks = rows["n_shingles"].to_numpy(), rows["block"].to_numpy()
+        sizes = rows["n_shingles"].to_numpy()
+        asks, answers = (rows[c].to_numpy(zero_copy_only=False) for c in ("asks", "answers"))
         value = rows["value"][0].as_py()
         sketches = [np.frombuffer(x, np.uint32) for x in rows["sketch"].to_pylist()]
         table = np.full((len(ids), _SKETCH), 0xFFFFFFFF, np.uint32)
@@ -122,7 +123,6 @@ def _pairs(similarity: float, star: bool):
             table[k, :len(x)] = x
         bitmaps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(ids), -1)
         lists = rows["lists"].to_pylist()
-        across = len(set(blocks.tolist())) > 1
         bits = None
         if len(ids) > 4 and not star:
             every = np.concatenate(sketches)
@@ -133,21 +133,12 @@ def _pairs(similarity: float, star: bool):
             column, owner = wanted[number[shared]], owner[shared]
             bits = np.zeros((len(ids), (int(column.max(initial=0)) >> 6) + 1), np.uint64)
             np.bitwise_or.at(bits, (owner, column >> 6), np.uint64(1) << (column & 63).astype(np.uint64))
-        if star:
-            rounds = [0]
-        else:                                               # members of the largest component need no turn
-            names, counts = np.unique(comps, return_counts=True)
-            main = comps == names[counts.argmax()]
-            rounds = np.flatnonzero(~main)
-        for a in rounds:
+        for a in [0] if star else np.flatnonzero(asks):
             fits = (sizes >= similarity * sizes[a] - 1e-9) & (sizes[a] >= similarity * sizes - 1e-9)
             if star:
                 fits[0] = False
-            else:
-                fits &= comps != comps[a]
-                fits[:a] &= main[:a]                        # others before it have had their turn
-                if across:
-                    fits &= blocks != blocks[a]
+            else:                                           # of two that ask, the smaller id does so here
+                fits &= answers & (comps != comps[a]) & (~outside | (ids > ids[a]))
             others = np.flatnonzero(fits)
             if not len(others):
                 continue
@@ -244,18 +235,36 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     cards = sets.drop("low", "set")
 
     def candidates(members: DataFrame, star: bool) -> DataFrame:
-        """Pairs within lists; ``members`` has id, component and the lists m of a document."""
+        """Pairs within lists; ``members`` has id, component and the lists m of a document.
+
+        In a star, one document of each block asks.  Otherwise those outside the list's largest component
+        do: they go to every block of members, and every member to each block of them.
+        """
         entries = members.join(cards, "id").withColumn(
             "lists", F.array().cast("array<long>") if star else F.transform("m", lambda x: x["value"])).select(
-            "id", "component", "n_shingles", "lists", "sketch", "bitmap", F.explode("m").alias("x")).select("*", "x.value", "x.members")
-        blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
-        entries = entries.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            "id", "component", "n_shingles", "lists", "sketch", "bitmap", F.explode("m").alias("x")).select("*", "x.*").drop("x")
+
+        def blocks(count: str) -> Column:
+            return F.ceil(F.col(count) / _BLOCK).cast("int")
+
+        def block(count: str) -> Column:
+            return F.pmod(F.xxhash64("id"), blocks(count)).cast("long")
+
+        def place(piece: Column, asks: Column | bool, answers: bool) -> Column:
+            return F.struct(piece.cast("long").alias("piece"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+
         if star:
-            entries = entries.withColumn("piece", F.col("block").cast("long"))
-        else:                                               # each pair of blocks meets in one piece
-            entries = entries.withColumn("_o", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn(
-                "piece", F.least("block", "_o").cast("long") * (1 << 31) + F.greatest("block", "_o"))
-        return (entries.drop("x", "members", "_o").repartition("value", "piece")
+            entries = entries.select("*", F.lit(False).alias("outside"), F.lit(True).alias("asks"), F.lit(True).alias("answers"),
+                                     block("members").alias("piece"))
+        else:
+            answering = F.transform(F.sequence(F.lit(0), blocks("outsiders") - 1),
+                                    lambda k: place(block("members") * (1 << 31) + k, False, True))
+            asking = F.transform(F.sequence(F.lit(0), blocks("members") - 1),
+                                 lambda k: place(k.cast("long") * (1 << 31) + block("outsiders"), True, False))
+            places = F.when(F.col("members") <= _BLOCK, F.array(place(F.lit(0), F.col("outside"), True))).otherwise(
+                F.when(F.col("outside"), F.concat(answering, asking)).otherwise(answering))
+            entries = entries.withColumn("_place", F.explode(places)).select("*", "_place.*").drop("_place", "outsiders")
+        return (entries.drop("members").repartition("value", "piece")
                 .sortWithinPartitions("value", "piece", F.xxhash64("value", "id"))
                 .mapInArrow(_pairs(percent / 100, star), "a long, b long"))
 
@@ -265,11 +274,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     found = connected_components(links)
 
     known = (listed.join(found.withColumnRenamed("node", "id"), "id", "left")
-             .select("id", F.coalesce("component", "id").alias("component"), F.explode("m").alias("x")))
-    open_lists = (known.groupBy("x.value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low <> high").select("value"))
-    still = (known.withColumn("value", F.col("x.value")).join(open_lists, "value", "left_semi")
-             .groupBy("id", "component").agg(F.collect_list("x").alias("m")))   # at most as many as retained
+             .select("id", F.coalesce("component", "id").alias("component"), F.explode("m").alias("x"))
+             .select("id", "component", "x.value"))
+    parts = known.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "component"))
+    open_lists = parts.groupBy("value").agg(F.sum("n").alias("members"), largest.alias("largest")).where("members > largest.n")
+    still = (known.join(open_lists, "value").groupBy("id", "component")
+             .agg(F.collect_list(F.struct("value", "members", (F.col("members") - F.col("largest.n")).alias("outsiders"),
+                                          (F.col("component") != F.col("largest.component")).alias("outside"))).alias("m")))
     more = _confirmed(candidates(still, False), sets, percent)
     found = connected_components(links.unionByName(more))
 

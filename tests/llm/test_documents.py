@@ -69,7 +69,9 @@ def test_a_group_of_copies_may_span_partitions(spark):
     assert found.where("kept").select("doc_id").collect() == [(1,)]
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts, none):
+@pytest.mark.parametrize("block", [1024, 4])                           # lists compared at once, and piece by piece
+def test_near_duplicates_equal_all_pairs(docs, texts, none, monkeypatch, block):
+    monkeypatch.setattr("marketframe.llm.near_duplicates._BLOCK", block)
     sets, parent = {}, {}
     for i, t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", _lower(t))
