@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from marketframe import schemas
 from marketframe.operators import backfill as B
 from marketframe.operators.gaps import refill
+from tests.stored import stored_bytes
 
 
 def ts(m, s=0):
@@ -52,3 +55,22 @@ def test_refill_only_fills_gaps_the_archive_covers(spark):
     damaged = archive.where("agg_trade_id NOT IN (20, 30)")
     out = {r.agg_trade_id: r.refilled for r in refill(damaged, archive).collect()}
     assert out == {10: False, 20: True, 30: True, 40: False, 50: False, 90: False, 100: False}
+
+
+def many_requests(spark):
+    """Made-up trades, a second apart, and requests that each want nearly all of them."""
+    held = spark.range(2000).selectExpr("'BTC' AS symbol", "id AS agg_trade_id", "timestamp_seconds(id) AS timestamp", "1.0D AS price", "1.0D AS quantity",
+                                        "id AS first_trade_id", "id AS last_trade_id", "true AS is_buyer_maker", "true AS is_best_match")
+    asked = spark.range(200).selectExpr("id AS request_id", "'BTC' AS symbol", "timestamp_seconds(100 + id) AS start_time", "timestamp_seconds(1999) AS end_time",
+                                        "CAST(NULL AS INT) AS max_trades", "timestamp_seconds(0) AS requested_at")
+    return asked, held
+
+
+def test_requests_for_the_same_trades_store_them_once(spark):
+    asked, held = many_requests(spark)
+    found = []
+    size = stored_bytes(spark, lambda: found.append(B.trades_from_time(asked, held.unionByName(held)).agg(
+        F.count("*"), F.count_distinct("request_id", "position"), F.max("position")).first()))
+    total = sum(1900 - k for k in range(200))
+    assert tuple(found[0]) == (total, total, 1900)
+    assert size < 2_000_000
