@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from marketframe import schemas
 from marketframe.operators import backfill as B
 from marketframe.operators.gaps import refill
+from marketframe.plans.backfill import extract_backfill
+from marketframe.plans.ingest import new_store
 from tests.stored import stored_bytes
 
 
@@ -74,3 +76,18 @@ def test_requests_for_the_same_trades_store_them_once(spark):
     total = sum(1900 - k for k in range(200))
     assert tuple(found[0]) == (total, total, 1900)
     assert size < 2_000_000
+
+
+def test_trades_that_many_requests_ask_for_are_merged_and_stored_once(spark):
+    asked, held = many_requests(spark)
+    store, found = new_store(spark, "many-requests"), []
+
+    def run():
+        rows, skipped = extract_backfill(asked, held.unionByName(held), store)
+        found.extend([rows.agg(F.count("*"), F.count_distinct("request_id", "agg_trade_id")).first(), skipped.count()])
+
+    size = stored_bytes(spark, run)
+    total = sum(range(1700, 1900))                          # from the first id up to 60 s before the start, to that before the end
+    assert tuple(found[0]) == (total, total) and found[1] == 0
+    assert store.trades().count() == 1939 - 40
+    assert size < 3_000_000
