@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketframe import schemas
 from marketframe.operators.dedup import distinct_trades
 from marketframe.operators.filters import Instant, time_range
-from marketframe.session import prepare
+from marketframe.session import prepare, spread
 from marketframe.sources import tables
 
 
@@ -17,7 +17,8 @@ def stored_trades(spark: SparkSession, root: str, start: Instant = None, end: In
     Copies are identical, so the time bounds apply before they are removed and reach the scan.
     """
     prepare(spark)
-    return distinct_trades(time_range(tables.read_trades(spark, root), start, end))
+    trades = tables.read_trades(spark, root)
+    return distinct_trades(spread(time_range(trades, start, end), trades.count(), *schemas.TRADE_KEY))
 
 
 def stored_book_rows(spark: SparkSession, root: str) -> DataFrame:

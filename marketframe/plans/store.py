@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from marketframe import schemas
 from marketframe.operators.dedup import keep_last
 from marketframe.operators.ordering import last_n
-from marketframe.session import shared_dir
+from marketframe.session import ROWS_PER_TASK, shared_dir, spread, tasks_for
 
 HOT_WINDOW = 5000
 CODECS = ("snappy", "gzip", "zstd")
@@ -212,14 +212,13 @@ class MarketStore:
         return self.read(BOOKS, **kw)
 
     # ---------------------------------------------------------------- writes
-    def _write_partitioned(self, df: DataFrame, spec: TableSpec) -> None:
-        """Dynamic partition overwrite of the (symbol, date) partitions present in ``df``.
+    def _write_partitioned(self, df: DataFrame, spec: TableSpec, rows: int) -> None:
+        """Dynamic partition overwrite of the (symbol, date) partitions present in ``df``, which has about ``rows`` rows.
 
         Rows are range partitioned on the sort key, so a hot symbol-day is split
         over several tasks and each file is written already sorted.
         """
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.repartitionByRange(parts, *spec.sort).sortWithinPartitions(*spec.sort)
+        ordered = df.repartitionByRange(tasks_for(self.spark, rows), *spec.sort).sortWithinPartitions(*spec.sort)
         (ordered.write.mode("overwrite").option("compression", self.codec)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("symbol", "date")
@@ -251,10 +250,11 @@ class MarketStore:
             (self.spark.createDataFrame(rows, "date date, low long, high long, symbol string").repartition("symbol")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(self._ranges_path(spec)))
 
-    def _held(self, rows: DataFrame, spec: TableSpec) -> dict[tuple[str, dt.date], tuple[int, int]]:
+    def _held(self, rows: DataFrame, spec: TableSpec) -> tuple[dict[tuple[str, dt.date], tuple[int, int]], int]:
+        """The lowest and highest key of each day in ``rows``, and the number of all rows."""
         key = spec.ranged or F.lit(0)
-        held = rows.groupBy("symbol", "date").agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
-        return {(r.symbol, r.date): (r.low, r.high) for r in held}
+        held = rows.groupBy("symbol", "date").agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("n")).collect()
+        return {(r.symbol, r.date): (r.low, r.high) for r in held}, sum(r.n for r in held)
 
     def _stored_days(self, spec: TableSpec, symbols: list[str]) -> set[tuple[str, dt.date]]:
         """Day folders of the given symbols, from the names alone."""
@@ -304,7 +304,7 @@ class MarketStore:
         rank = [F.coalesce(F.col(spec.arrival), F.lit(EARLIEST).cast("timestamp"))] if spec.arrival else []
         b = keep_last(b.withColumn("_src", F.lit(1)), list(spec.key), [*rank, F.col("_src")])
         b = b.withColumn("date", F.to_date("timestamp")).checkpoint(eager=True)
-        batch_held = self._held(b, spec)
+        batch_held, batch_rows = self._held(b, spec)
         if not batch_held:
             return {"touched": [], "searched": []}
         symbols = sorted({s for s, _ in batch_held})
@@ -313,9 +313,11 @@ class MarketStore:
         searched = self._days_to_search(b, spec, batch_held, known, stored_days)
         partly = {s for s, _ in stored_days - searched}                        # other symbols are read as one folder
         search = self.read(spec, partitions={(s, d if s in partly else None) for s, d in searched})
+        total = batch_rows + search.count()
         touched_rows = set(batch_held)
         if spec.ranged:
-            old = (search.join(b.select(*spec.key), list(spec.key), "left_semi")
+            shared = total if batch_rows > ROWS_PER_TASK else 0                # a small batch goes to the stored rows instead
+            old = (spread(search, shared, *spec.key).join(spread(b.select(*spec.key), shared, *spec.key), list(spec.key), "left_semi")
                    .select(*spec.key, F.col("date").alias("_date"), *([F.col(spec.arrival).alias("_arrived")] if spec.arrival else []))
                    .checkpoint(eager=True))
             if spec.arrival:
@@ -328,14 +330,14 @@ class MarketStore:
         if len(touched_rows) <= BROADCAST_PARTITIONS:
             touched = F.broadcast(touched)
         stored = search.join(touched, ["symbol", "date"], "left_semi").withColumn("_src", F.lit(0))
-        both = stored.unionByName(b)
+        both = spread(stored.unionByName(b), total, *spec.key)
         new_rows = (keep_last(both, list(spec.key), [*rank, F.col("_src")])
                     .drop("_src").checkpoint(eager=True))
-        held = self._held(new_rows, spec)
+        held, rows = self._held(new_rows, spec)
         if spec.ranged:
             self._widen_ranges(spec, known, held)
         emptied = self.spark.createDataFrame(sorted(touched_rows - set(held)), "symbol string, date date")
-        self._write_partitioned(new_rows.unionByName(emptied, allowMissingColumns=True), spec)
+        self._write_partitioned(new_rows.unionByName(emptied, allowMissingColumns=True), spec, rows)
         return {"touched": sorted(touched_rows), "searched": sorted(searched)}
 
     def _delete(self, path: str) -> None:
@@ -352,13 +354,13 @@ class MarketStore:
         """
         rows = _with_arrival(df, spec).select(*spec.stored).withColumn("date", F.to_date("timestamp"))
         if spec.ranged and self.exists(spec.name):                             # stored ranges must never be too narrow
-            held = self._held(rows, spec)
+            held, n = self._held(rows, spec)
             self._widen_ranges(spec, self.day_ranges(spec, sorted({s for s, _ in held})), held)
-            self._write_partitioned(rows, spec)
+            self._write_partitioned(rows, spec, n)
             return
-        self._write_partitioned(rows, spec)
+        self._write_partitioned(rows, spec, df.count())
         if spec.ranged:
-            self._widen_ranges(spec, {}, self._held(self.read(spec), spec))
+            self._widen_ranges(spec, {}, self._held(self.read(spec), spec)[0])
 
     # ------------------------------------------------------------ hot tables
     def refresh_hot(self, spec: TableSpec, n: int = HOT_WINDOW, source: DataFrame | None = None,

@@ -14,6 +14,7 @@ from marketframe.plans.common import stored_trades
 from marketframe.plans.ingest import fold_hot_books, load_trades, new_store
 from marketframe.plans.maintenance import json_envelopes, read_envelopes, retention_plan
 from marketframe.plans.store import BOOKS, TRADES, MarketStore
+from marketframe.session import ROWS_PER_TASK, spread, tasks_for
 from marketframe.sources import legacy
 
 
@@ -283,3 +284,12 @@ def test_the_same_rejects_are_kept_once(spark):
     for text in ("a", "a", "b"):
         store.quarantine(spark.createDataFrame([("A", text), ("B", text)], "symbol string, payload string"), "trade_pages")
     assert sorted(r.payload for r in store.rejects("trade_pages").collect()) == ["a", "a", "b", "b"]
+
+
+def test_tasks_keep_their_size_as_tables_grow(spark):
+    rows = spark.range(3_000_000).selectExpr("'A' AS symbol", "2 * id AS agg_trade_id", "id AS carried")
+    n = ROWS_PER_TASK
+    assert [tasks_for(spark, k) for k in (0, 8 * n, 8 * n + 1, 80 * n)] == [8, 8, 9, 80]
+    assert spread(rows, 3_000_000, "symbol", "agg_trade_id").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1.1 * n
+    linked = with_previous(rows, ["symbol"], "agg_trade_id", ["carried"])
+    assert linked.where("prev_agg_trade_id = agg_trade_id - 2 and prev_carried = carried - 1").count() == 2_999_999
