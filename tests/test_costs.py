@@ -86,3 +86,9 @@ def test_ranges_join_where_they_touch(spark):
     rows = spark.createDataFrame([(k, s, at(a), b and at(b), None, at(1)) for k, (s, a, b) in enumerate(asked)], schemas.BACKFILL_REQUESTS)
     found = sorted((r.symbol, r.start_time.day, r.end_time and r.end_time.day, r.requests) for r in joined_ranges(rows).collect())
     assert found == [("A", 1, 4, 3), ("A", 7, None, 3), ("B", 5, 5, 1), ("a ", 5, 6, 1)]
+
+
+def test_latest_before_keeps_tasks_small_as_tables_grow(spark):
+    times = spark.range(2_000_000).select((F.col("id") % 50).cast("string").alias("symbol"), F.timestamp_seconds("id").alias("time"))
+    found = latest_before(times, times.where("symbol = '0'").withColumn("quote", F.lit(1)), ["symbol"], "time", "time", ["quote"])
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()[0] < 240_000
