@@ -43,10 +43,10 @@ def trades_in_gaps(archive: DataFrame, gaps: DataFrame) -> DataFrame:
 def refill(damaged: DataFrame, archive: DataFrame) -> DataFrame:
     """The damaged table plus every archive trade that fills one of its id gaps.
 
+    An id in a gap is one that the damaged table lacks, so the tables are not compared again.
     Output: the trade columns and ``refilled`` (true for added rows).
     """
     gaps = trade_id_gaps(damaged)
-    added = trades_in_gaps(archive, gaps).join(damaged.select("symbol", "agg_trade_id"),
-                                               ["symbol", "agg_trade_id"], "left_anti")
+    added = trades_in_gaps(archive, gaps)
     return (damaged.withColumn("refilled", F.lit(False))
             .unionByName(added.select(*damaged.columns).withColumn("refilled", F.lit(True))))

@@ -166,10 +166,13 @@ def with_previous(df: DataFrame, group: Sequence[str], order: str, carry: Sequen
     preceding slice of the same group from a small per-slice summary table.
     Output columns: ``prev_<order>`` and ``prev_<c>`` for each carried column.
     """
-    ranged = ranged_slices(df, [*group, order], partitions)
+    from marketframe.session import spread, tasks_for
+
+    rows = 0 if partitions else df.count()
+    ranged = ranged_slices(df, [*group, order], partitions or tasks_for(df.sparkSession, rows))
     local_w = Window.partitionBy("_part", *group).orderBy(order)
     names = [order, *carry]
-    local = ranged
+    local = spread(ranged, rows, "_part", *group)
     for c in names:
         local = local.withColumn(f"prev_{c}", F.lag(c).over(local_w))
     last_row = F.max_by(F.struct(*[F.col(c) for c in names]), F.col(order))
@@ -178,7 +181,7 @@ def with_previous(df: DataFrame, group: Sequence[str], order: str, carry: Sequen
     prev_slice = Window.partitionBy(*group).orderBy("_part")
     boundary = (slices.withColumn("_before", F.lag("_last").over(prev_slice))
                 .select("_part", *group, "_first", "_before"))
-    joined = local.join(boundary, ["_part", *group])
+    joined = local.join(F.broadcast(boundary), ["_part", *group])
     at_start = F.col(order) == F.col("_first")
     for c in names:
         joined = joined.withColumn(f"prev_{c}", F.when(at_start, F.col("_before")[c]).otherwise(F.col(f"prev_{c}")))
