@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.storage import stored
+from marketframe.session import limit_batches
 
 _SPACES = r"[\x20\x09-\x0D]+"
 
@@ -116,6 +117,7 @@ def mark_copies(docs: DataFrame, columns: Sequence[str] = ("doc_id",), only_kept
     also where rows repeat a doc_id; a missing doc_id comes last.  With ``only_kept``
     just those rows return, so that copies' texts are never written.
     """
+    limit_batches(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     plain = F.regexp_replace(text, _SPACES, " ")
     keyed = docs.select(*columns, F.col("doc_id").alias("_order"), text.alias("_text"),

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from marketframe.llm.components import connected_components
 from marketframe.llm.storage import stored
 from marketframe.llm.words import shingle_sets
+from marketframe.session import limit_batches
 
 #: Hashes that open inverted lists, and how many of them two similar documents surely share
 #: (fewer than 8 of 32 at a similarity of 0.75 has a chance below one in 10^8).
@@ -239,6 +240,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     link with nothing.  Rows that repeat a doc_id count as one document if their texts are
     equal; a row without doc_id is returned, not kept, and links with nothing.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = stored(docs.mapInArrow(_lowest(size), "doc_id long, n_shingles long, set_id binary, low array<long>"), "smallest-hashes")
     linkable = rows.where("n_shingles > 0 and doc_id is not null")

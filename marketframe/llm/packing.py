@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.storage import stored
 from marketframe.llm.tokens import token_ids
+from marketframe.session import limit_batches
 
 #: Pieces shorter than capacity / _CLASSES share the last class.
 _CLASSES = 64
@@ -140,6 +141,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_
     What workers leave in unfilled sequences, at most one a class, lies in files of its own and is
     packed again by one worker for every ``fan_in``, until one is left, which puts its last pieces together.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     packed = stored(docs.mapInArrow(_pack(tokenizer, capacity, end_id), _SCHEMA), "packed", "waiting")
     out = packed.where("not waiting")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.llm.words import text_bytes, word_hashes, word_spans
+from marketframe.session import limit_batches
 
 _WORDS = 1 << 14
 _KINDS = np.zeros((6, 256), np.float32)                    # upper case, lower case, digits, marks, beyond ASCII, line ends
@@ -111,6 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
     ``labels`` has doc_id and a 0/1 ``label``; rows without either are left out, and of
     repeated ids the highest label counts.
     """
+    limit_batches(docs.sparkSession)
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -141,6 +143,7 @@ def quality_scores(docs: DataFrame, machine: Machine, columns: Sequence[str] = (
                 scores = machine.scores(features(part["_text"]))
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], pa.array(scores)], names=[*kept, name])
 
+    limit_batches(docs.sparkSession)
     read = docs.select(*kept, F.coalesce("text", F.lit("")).alias("_text"))
     schema = T.StructType([*[f for f in read.schema.fields if f.name != "_text"], T.StructField(name, T.DoubleType())])
     return read.mapInArrow(run, schema)

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words whose ids a worker process remembers; it starts afresh beyond that.
-_REMEMBERED = 800_000
+#: Words whose ids a worker process remembers; it starts afresh beyond that.  Idle workers keep this memory.
+_REMEMBERED = 500_000
 _LETTERS = "a-zß-öø-ÿ"
 _loaded: dict[str, _Words] = {}
 

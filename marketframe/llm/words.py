@@ -12,8 +12,8 @@ import pyarrow as pa
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-#: Bytes hashed at once; bounds the memory of the eight-byte intermediate values.
-_CHUNK = 1 << 21
+#: Bytes hashed at once; bounds the memory of the eight-byte intermediate values and of the tables below.
+_CHUNK = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -8,14 +8,16 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.llm import web_archive
+from marketframe.llm import tokens, web_archive
 from marketframe.llm.language_model import document_probabilities
 from marketframe.llm.packing import cuts, packed_sequences
 from marketframe.llm.quality import quality_scores, train
 from marketframe.llm.subwords import Pieces
+from marketframe.session import limit_batches
 
 _TEXTS = [None, "", "  ", "The quick, brown fox.", "don't stop; it's 2024!", "<|endoftext|> é É́ İ, ß", "word " * 5000, "a" * 3000]
 
@@ -53,6 +55,42 @@ def test_sequences_give_back_all_tokens(docs):
     assert packed_sequences(docs.limit(0), path).count() == 0
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    # 20 MB of made-up text
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("made up "), 500).alias("text"))
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    before = spark.conf.get(limit, None)
+    try:
+        spark.conf.unset(limit)
+        quality_scores(docs, None)
+        found = docs.mapInArrow(measure, "n long, size long").collect()
+        assert sum(r.n for r in found) == 5000 and max(r.size for r in found) < 5 << 20
+        spark.conf.set(limit, "1m")                                                    # the session's own limit stays
+        limit_batches(spark)
+        assert spark.conf.get(limit) == "1m"
+    finally:
+        spark.conf.unset(limit)
+        if before is not None:
+            spark.conf.set(limit, before)
+
+
+def test_tokens_of_many_words_take_bounded_memory():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    for k in range(12):                                                                # 600,000 made-up words
+        text = "the same words " + " ".join(f"w{n}x" for n in range(k * 50_000, (k + 1) * 50_000))
+        ids, rows = tokens.token_ids(pa.array([text]), path)
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids and rows.tolist() == [0, len(ids)]
+        assert len(tokens._loaded[path].numbers) <= 500_000
+
+
 def test_short_texts_fill_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.range(0, 2000, 1, 3).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"))
